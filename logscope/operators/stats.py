@@ -79,6 +79,7 @@ def compat_version_window_counts(objects: DataFrame, settings: StatsSettings = C
             .agg(F.count("message").alias("numLogs"),
                  F.count_if(F.col("level").isin(*settings.problem_levels)).alias("numErrors"),
                  F.count(F.lit(1)).alias("lines"),
+                 F.min("second").alias("min_second"),
                  F.max("second").alias("max_second")))
 
 
