@@ -1,0 +1,30 @@
+"""Every job that has reference SQL equals it, as a multiset of rows."""
+
+from importlib import resources
+
+import pytest
+
+from oracle import assert_same, reference_sql
+from registry import JOBS
+
+SQL_NAMES = sorted(p.name[:-4] for p in resources.files("logscope.plans").joinpath("sql").iterdir()
+                   if p.name.endswith(".sql"))
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(SQL_NAMES) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", SQL_NAMES)
+def test_job_matches_reference_sql_small(spark, sf0001, name):
+    assert_same(JOBS[name](spark, sf0001), sf0001, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["log_stats", "log_stats_compat", "parse_lines", "ingest_notices",
+                                  "json_stats", "stream_log_stats", "late_lines"])
+def test_job_matches_reference_sql_odd_rows(spark, odd_dir, name):
+    assert_same(JOBS[name](spark, odd_dir), odd_dir, reference_sql(name))
+
+
+def test_flagship_matches_reference_sql(spark, sf001):
+    assert_same(JOBS["log_stats"](spark, sf001), sf001, reference_sql("log_stats"))
