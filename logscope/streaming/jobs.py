@@ -17,6 +17,7 @@ from logscope.config import COMPAT, DEFAULT_ALERTS, STANDARD, AlertSettings
 from logscope.operators.lateness import late_line_report
 from logscope.streaming.alerts_stream import AlertStage, Transport
 from logscope.streaming.log_stream import LogObjectStream, Outputs
+from logscope.streaming.notice_pipeline import NoticePipeline
 from logscope.streaming.stat_stream import StatRecordStream
 from logscope.streaming.storage import new_work_dir
 
@@ -111,3 +112,10 @@ def log_file_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = run_log_stream(spark, tables_dir, work,
                             Outputs(files=True, messages=False, stats=STANDARD, fanout=True))
     return stream.deliveries()
+
+
+def notices_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole service: notices, fetches, statistics, audit trail and alerts."""
+    pipeline = NoticePipeline(spark, new_work_dir(spark, "notices_to_alerts"), tables_dir)
+    pipeline.run()
+    return pipeline.outbox()

@@ -1,6 +1,6 @@
 """Library jobs by name, for tests that compare them with reference SQL."""
 
-from logscope.plans import batch
+from logscope.plans import batch, incremental
 from logscope.streaming import jobs as streams
 
 JOBS = {
@@ -36,4 +36,12 @@ JOBS = {
     "late_lines": streams.late_lines,
     "late_lines_compat": streams.late_lines_compat,
     "stream_alert_outbox": streams.stream_alert_outbox,
+    "notices_to_alerts": streams.notices_to_alerts,
+    "incremental_log_stats": incremental.incremental_log_stats,
+    "fetch_announced_files": batch.fetch_announced_files,
+    "export_content": batch.export_content,
+    "audit_files": batch.audit_files,
+    "audit_keys": batch.audit_keys,
+    "json_keys": batch.json_keys,
+    "json_files": batch.json_files,
 }
