@@ -7,11 +7,12 @@ All of these read only keys and times, never file content, except
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.keys import app_from_key, log_date_from_key
 from logscope.functions.times import utc_date
+from logscope.operators.asof import latest_at_or_before
 from logscope.sources.objects import current_objects, distinct_versions, object_versions
 
 
@@ -35,17 +36,32 @@ def object_key_catalog(log_objects: DataFrame) -> DataFrame:
 
 
 def rewritten_objects(log_objects: DataFrame) -> DataFrame:
-    """Keys stored more than once, and whether each rewrite only extended the file."""
-    multi = _key_versions(log_objects).where(F.col("versions") >= 2)
-    versions = distinct_versions(
+    """Keys stored more than once, and whether each rewrite only extended the file.
+
+    Each version is paired with the one before it by an as-of lookup on the
+    small version table (strictly earlier ``landed_at``), then both contents
+    are joined by ``(object_key, landed_at)``. Pairs are spread by version, so
+    a key with very many versions is not checked in a single task, and the
+    per-key verdict is a partial ``bool_and``.
+    """
+    multi = _key_versions(log_objects).where(F.col("versions") >= 2).select("object_key")
+    versions = (object_versions(log_objects).join(multi, "object_key", "left_semi")
+                .select("object_key", "landed_at"))
+    probes = versions.withColumn("_before", F.col("landed_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    paired = latest_at_or_before(probes, versions, key="object_key", probe_time="_before",
+                                 version_time="landed_at", out="previous")
+    stored = distinct_versions(
         log_objects.select("object_key", "landed_at", "size_bytes", "content")
-        .join(multi.select("object_key"), "object_key", "left_semi"))
-    by_time = Window.partitionBy("object_key").orderBy("landed_at")
-    checked = versions.select(
-        "object_key", "landed_at", "size_bytes",
-        F.coalesce(F.col("content").startswith(F.lag("content").over(by_time)), F.lit(True))
-        .alias("extends"),
-    )
+        .join(multi, "object_key", "left_semi"))
+    current = stored.select("object_key", "landed_at", "size_bytes", "content")
+    earlier = stored.select("object_key", F.col("landed_at").alias("previous"),
+                            F.col("content").alias("previous_content"))
+    checked = (paired.select("object_key", "landed_at", "previous")
+               .join(current, ["object_key", "landed_at"])
+               .join(earlier, ["object_key", "previous"], "left")
+               .select("object_key", "landed_at", "size_bytes",
+                       F.coalesce(F.col("content").startswith(F.col("previous_content")), F.lit(True))
+                       .alias("extends")))
     return (checked.groupBy("object_key")
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.min("landed_at").alias("first_landed"),

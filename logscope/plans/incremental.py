@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,9 +89,8 @@ class IncrementalStats:
         history = self.tables.read("contributions", CONTRIBUTION_SCHEMA, before=run_id)
         touched = versions.select("object_key")
         old = history.join(touched, "object_key", "left_semi")
-        latest = Window.partitionBy("object_key")
-        retracted = (old.withColumn("_last", F.max("landed_at").over(latest))
-                     .where(F.col("landed_at") == F.col("_last")))
+        latest = old.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
+        retracted = old.join(latest, ["object_key", "landed_at"], "left_semi")
 
         added_back = self.tables.read_batch("contributions", CONTRIBUTION_SCHEMA, run_id)
         deltas = added_back.select("app", "windowstart", "numLogs", "numErrors").unionByName(
