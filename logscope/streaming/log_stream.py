@@ -33,8 +33,8 @@ from pyspark.sql import types as T
 from logscope.config import COMPAT, FILE_AUDIT, PRINT_PREFIX, STANDARD, StatsSettings
 from logscope.operators import lateness, records
 from logscope.operators.parse import parse_lines
-from logscope.operators.stats import (compat_version_window_counts, finish, keep_versions,
-                                      version_window_counts)
+from logscope.operators.stats import (compat_version_window_counts, event_window, finish,
+                                      keep_versions, version_window_counts)
 from logscope.sources import objects as O
 from logscope.sources.tables import LOG_OBJECTS, stream_table
 from logscope.streaming.storage import BatchTables, read_progress, write_progress
@@ -128,6 +128,33 @@ def per_arrival_counts(batch: DataFrame, versions: DataFrame, settings: StatsSet
                        "numLogs", "numErrors", "lines", "min_ms", "max_ms")
 
 
+def once_per_copy(lines: DataFrame) -> DataFrame:
+    """Lines of versions stored as several identical copies, counted once.
+
+    Only lines of copied versions (rare) are shuffled to drop the repeats.
+    """
+    single = lines.where(F.col("copies") == 1)
+    copied = lines.where(F.col("copies") > 1).dropDuplicates(["object_key", "landed_at", "line_no"])
+    return single.unionByName(copied)
+
+
+def arrival_counts_of_lines(lines: DataFrame, settings: StatsSettings) -> DataFrame:
+    """Per-arrival counts from parsed lines that carry their version's ``copies``."""
+    events = event_window(lines, settings)
+    per_version = (events.groupBy("object_key", "landed_at", "copies", "app", "windowstart")
+                   .agg(F.count(F.lit(1)).alias("numLogs"),
+                        F.count_if(F.col("is_problem")).alias("numErrors"),
+                        F.min("event_time").alias("min_event_time"),
+                        F.max("event_time").alias("max_event_time")))
+    return per_version.select(
+        F.col("landed_at").alias("arrival_time"), "app", "windowstart",
+        F.expr("numLogs div copies").alias("numLogs"),
+        F.expr("numErrors div copies").alias("numErrors"),
+        F.expr("numLogs div copies").alias("lines"),
+        F.unix_millis("min_event_time").alias("min_ms"),
+        F.unix_millis("max_event_time").alias("max_ms"))
+
+
 class WindowAccumulator:
     """Carries open windows and the watermark of a statistics stream across batches."""
 
@@ -179,28 +206,39 @@ class LogObjectStream:
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = None
         try:
             taken = self._take_first_landings(batch, batch_id)
-            needs_rows = self.outputs.files or self.outputs.messages or (
-                self.outputs.stats is not None and self.outputs.stats.name == STANDARD.name)
-            if needs_rows:
+            if self.outputs.files:
                 arrived = O.distinct_versions(
                     batch.join(taken.select("object_key", "landed_at"),
                                ["object_key", "landed_at"], "left_semi"))
-                if self.outputs.files:
-                    self.tables.write("files", O.log_files(arrived), batch_id)
-                    self.tables.write("bad_keys", O.bad_key_files(arrived), batch_id)
-                    if self.outputs.fanout:
-                        self._fan_out(batch_id)
-                if self.outputs.messages or self.outputs.stats is not None:
-                    lines = parse_lines(arrived.select("object_key", "landed_at", "content"))
-                    self.tables.write("quarantine", records.invalid_lines(lines), batch_id)
-                    if self.outputs.messages:
-                        self.tables.write("messages", records.log_messages(lines), batch_id)
+                self.tables.write("files", O.log_files(arrived), batch_id)
+                self.tables.write("bad_keys", O.bad_key_files(arrived), batch_id)
+                if self.outputs.fanout:
+                    self._fan_out(batch_id)
+            standard = self.outputs.stats is not None and self.outputs.stats.name == STANDARD.name
+            if self.outputs.messages or standard:
+                # One parse of the batch serves the quarantine, the messages and
+                # the statistics; lines of versions that are not first landings
+                # are dropped by a join with the small table of taken keys, so
+                # file content is never shuffled.
+                lines = (parse_lines(batch.select("object_key", "landed_at", "content"))
+                         .join(taken, ["object_key", "landed_at"])
+                         .persist(StorageLevel.MEMORY_AND_DISK))
+                once = once_per_copy(lines)
+                self.tables.write("quarantine", records.invalid_lines(once), batch_id)
+                if self.outputs.messages:
+                    self.tables.write("messages", records.log_messages(once), batch_id)
             if self.accumulator is not None:
-                per_arrival = per_arrival_counts(batch, taken, self.outputs.stats)
+                if standard:
+                    per_arrival = arrival_counts_of_lines(lines, self.outputs.stats)
+                else:
+                    per_arrival = per_arrival_counts(batch, taken, self.outputs.stats)
                 self.accumulator.apply(per_arrival, batch_id)
         finally:
+            if lines is not None:
+                lines.unpersist()
             batch.unpersist()
 
     def _fan_out(self, batch_id: int) -> None:
