@@ -119,3 +119,21 @@ def notices_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = NoticePipeline(spark, new_work_dir(spark, "notices_to_alerts"), tables_dir)
     pipeline.run()
     return pipeline.outbox()
+
+
+def ingest_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices read as a stream: accepted keys to the key table, the rest
+    quarantined with their reason; returns every notice with its outcome."""
+    pipeline = NoticePipeline(spark, new_work_dir(spark, "ingest_notices"), tables_dir,
+                              stages=("ingress",))
+    pipeline.run()
+    return pipeline.validated()
+
+
+def fetch_announced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key stream consumed as it arrives: each accepted notice fetches its
+    file as stored at receipt, missing objects are reported."""
+    pipeline = NoticePipeline(spark, new_work_dir(spark, "fetch_announced_files"), tables_dir,
+                              stages=("ingress", "fetch"))
+    pipeline.run()
+    return pipeline.fetched().select("notice_id", "key", "app", "landed_at", "content", "status")

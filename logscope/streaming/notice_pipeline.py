@@ -48,6 +48,19 @@ FETCHED_SCHEMA = T.StructType([
 ])
 
 
+KEY_SCHEMA = T.StructType([
+    T.StructField("notice_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("app_id", T.StringType()),
+    T.StructField("key", T.StringType()),
+])
+REJECTED_SCHEMA = T.StructType([
+    T.StructField("notice_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
 def arrivals_of_fetches(fetched_ok: DataFrame, settings: StatsSettings) -> DataFrame:
     """Per fetch time, application and window: counts of the fetched lines."""
     as_objects = fetched_ok.select(F.col("key").alias("object_key"),
@@ -60,9 +73,15 @@ def arrivals_of_fetches(fetched_ok: DataFrame, settings: StatsSettings) -> DataF
 
 
 class NoticePipeline:
+    STAGES = ("ingress", "fetch", "stats")
+
     def __init__(self, spark: SparkSession, work_dir: str, tables_dir: str,
                  settings: StatsSettings = STANDARD, alerts: AlertSettings = DEFAULT_ALERTS,
-                 transport: Transport | None = None, bucket_seconds: int = 60):
+                 transport: Transport | None = None, bucket_seconds: int = 60,
+                 stages: tuple[str, ...] = STAGES):
+        """``stages`` runs a prefix of the service: ``("ingress",)`` only
+        validates notices, ``("ingress", "fetch")`` also fetches files."""
+        self.stages = stages
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.tables_dir = tables_dir
@@ -84,10 +103,10 @@ class NoticePipeline:
         t.write("rejected", validated.where(F.col("error").isNotNull())
                 .select("notice_id", "received_at", F.col("error").alias("reason")), batch_id)
         t.write("keys", validated.where(F.col("error").isNull()).drop("error"), batch_id)
-        accepted = t.read_batch("keys", T.StructType([
-            T.StructField("notice_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
-            T.StructField("app_id", T.StringType()), T.StructField("key", T.StringType())]), batch_id)
+        accepted = t.read_batch("keys", KEY_SCHEMA, batch_id)
         t.write("audit_keys", records.audit_keys(accepted), batch_id)
+        if "fetch" not in self.stages:
+            return
 
         objects = read_table(self.spark, self.tables_dir, LOG_OBJECTS)
         t.write("fetched", fetch_announced(accepted, objects), batch_id)
@@ -98,6 +117,8 @@ class NoticePipeline:
                 .select("notice_id", "key", "received_at", "status"), batch_id)
         t.write("audit_files", records.audit_files(ok), batch_id)
         t.write("printed", records.printed_content(ok), batch_id)
+        if "stats" not in self.stages:
+            return
 
         self.accumulator.apply(arrivals_of_fetches(ok, self.settings), batch_id)
         closed = t.read_batch("stats", STATS_SCHEMA, batch_id)
@@ -122,3 +143,11 @@ class NoticePipeline:
 
     def fetched(self) -> DataFrame:
         return self.tables.read("fetched", FETCHED_SCHEMA)
+
+    def validated(self) -> DataFrame:
+        """Every notice with its outcome: accepted keys and rejected notices."""
+        keys = self.tables.read("keys", KEY_SCHEMA).withColumn("error", F.lit(None).cast("string"))
+        rejected = self.tables.read("rejected", REJECTED_SCHEMA).select(
+            "notice_id", "received_at", F.lit(None).cast("string").alias("app_id"),
+            F.lit(None).cast("string").alias("key"), F.col("reason").alias("error"))
+        return keys.unionByName(rejected)

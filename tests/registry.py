@@ -18,7 +18,7 @@ JOBS = {
     "object_key_catalog": batch.object_key_catalog,
     "rewritten_objects": batch.rewritten_objects,
     "key_app_mismatches": batch.key_app_mismatches,
-    "ingest_notices": batch.ingest_notices,
+    "ingest_notices": streams.ingest_notices,
     "notice_reject_summary": batch.notice_reject_summary,
     "notifier_app_map": batch.notifier_app_map,
     "unannounced_objects": batch.unannounced_objects,
@@ -38,7 +38,7 @@ JOBS = {
     "stream_alert_outbox": streams.stream_alert_outbox,
     "notices_to_alerts": streams.notices_to_alerts,
     "incremental_log_stats": incremental.incremental_log_stats,
-    "fetch_announced_files": batch.fetch_announced_files,
+    "fetch_announced_files": streams.fetch_announced_files,
     "export_content": batch.export_content,
     "audit_files": batch.audit_files,
     "audit_keys": batch.audit_keys,
