@@ -261,7 +261,12 @@ class LogObjectStream:
 
     def run(self, tables_dir: str, max_files_per_trigger: int | None = None) -> None:
         """Process every file that has landed, then stop (``availableNow``)."""
-        source = stream_table(self.spark, tables_dir, LOG_OBJECTS, max_files_per_trigger)
+        self.run_source(stream_table(self.spark, tables_dir, LOG_OBJECTS, max_files_per_trigger))
+
+    def run_source(self, source: DataFrame) -> None:
+        """Process a stream of object rows (``object_key, landed_at, content`` and
+        optionally ``size_bytes, meta_app``), for example raw files as they land
+        (``logscope.sources.raw_files.stream_new_files``)."""
         query = (source.writeStream
                  .foreachBatch(self.process)
                  .option("checkpointLocation", f"{self.work_dir}/checkpoint")
