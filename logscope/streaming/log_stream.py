@@ -35,6 +35,7 @@ from logscope.operators import lateness, records
 from logscope.operators.parse import parse_lines
 from logscope.operators.stats import (compat_version_window_counts, event_window, finish,
                                       keep_versions, version_window_counts)
+from logscope.functions.keys import log_date_from_key
 from logscope.sources import objects as O
 from logscope.sources.tables import LOG_OBJECTS, stream_table
 from logscope.streaming.storage import BatchTables, read_progress, write_progress
@@ -44,6 +45,7 @@ TAKEN_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
     T.StructField("copies", T.LongType()),
 ])
+TAKEN_BY_DAY_SCHEMA = T.StructType(list(TAKEN_SCHEMA.fields) + [T.StructField("log_day", T.DateType())])
 FILES_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("app", T.StringType()),
@@ -198,11 +200,22 @@ class LogObjectStream:
     # -- per micro-batch
 
     def _take_first_landings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        firsts = O.first_versions(batch)
-        taken_before = self.tables.read("taken", TAKEN_SCHEMA, before=batch_id)
+        """Keys landing for the first time, with the version taken and its copies.
+
+        The table of taken keys is partitioned by the day the key names, and
+        all versions of a key share that day, so a batch reads back only the
+        days it touches (a handful) plus the keys that name no day, not every
+        key ever taken.
+        """
+        firsts = O.first_versions(batch).withColumn("log_day", log_date_from_key(F.col("object_key")))
+        days = [r[0] for r in firsts.select("log_day").where(F.col("log_day").isNotNull())
+                .distinct().collect()]
+        taken_before = self.tables.read("taken", TAKEN_BY_DAY_SCHEMA, before=batch_id)
+        taken_before = taken_before.where(F.col("log_day").isNull() | F.col("log_day").isin(days))
         seen = taken_before.join(firsts.select("object_key"), "object_key", "left_semi")
-        self.tables.write("taken", firsts.join(seen, "object_key", "left_anti"), batch_id)
-        return self.tables.read_batch("taken", TAKEN_SCHEMA, batch_id)
+        self.tables.write("taken", firsts.join(seen, "object_key", "left_anti"), batch_id,
+                          partition_by=("log_day",))
+        return self.tables.read_batch("taken", TAKEN_BY_DAY_SCHEMA, batch_id).drop("log_day")
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -50,8 +50,12 @@ class BatchTables:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
+    def write(self, table: str, df: DataFrame, batch_id: int,
+              partition_by: tuple[str, ...] = ()) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -79,7 +83,7 @@ class BatchTables:
         folder = f"{self.path(table)}/batch_id={int(batch_id)}"
         if batch_id < 0 or not path_exists(self.spark, folder):
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(folder)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
 
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_ms", T.LongType())])
