@@ -29,7 +29,13 @@ def fetch_announced(accepted: DataFrame, log_objects: DataFrame,
         key="key", probe_time="received_at", version_time="landed_at", out="landed_at",
         bucket_seconds=bucket_seconds,
     )
-    stored = distinct_versions(log_objects.select("object_key", "landed_at", "size_bytes", "content"))
+    # Only the versions some notice resolved to are read, and copies of a
+    # version are reduced to one row before the join.
+    wanted = resolved.select(F.col("key").alias("object_key"), "landed_at").where(
+        F.col("landed_at").isNotNull()).distinct()
+    stored = distinct_versions(
+        log_objects.select("object_key", "landed_at", "size_bytes", "content")
+        .join(wanted, ["object_key", "landed_at"], "left_semi"))
     stored = stored.select(F.col("object_key").alias("key"), "landed_at", "content")
     fetched = resolved.join(stored, ["key", "landed_at"], "left")
     app = app_from_key(F.col("key"))

@@ -5,17 +5,18 @@ micro-batch it runs the stages in order, each writing its table under the
 batch id (see ``storage``), so a restarted or replayed batch repeats nothing:
 
 1. ingress: validate notices; accepted keys go to ``keys``, rejected notices
-   with their reason to ``rejected``; each accepted key is audited
-   (``audit_keys``);
+   with their reason to ``rejected``;
 2. fetch: each accepted notice reads the version of its key the store held
    at ``received_at`` (an as-of lookup against the stored objects); fetched
    files go to the file topic table ``files``, notices naming nothing go to
-   ``missing``; each fetched file is audited (``audit_files``) and printed
-   (``printed``);
+   ``missing``;
+   audit (with the other stages): each accepted key, fetched file and closed
+   window is audited (``audit_keys``, ``audit_files``, ``audit_stats``) and
+   each fetched file printed (``printed``);
 3. statistics: every successful fetch is an arrival at ``received_at`` (a
    key announced twice counts twice); lines are counted into windows with
    the per-arrival watermark and five-minute delay, and closed windows are
-   appended to ``stats`` and audited (``audit_stats``);
+   appended to ``stats``;
 4. alerts: each closed window over the threshold becomes one outbox row,
    skipped if that window was alerted before.
 """
@@ -73,14 +74,15 @@ def arrivals_of_fetches(fetched_ok: DataFrame, settings: StatsSettings) -> DataF
 
 
 class NoticePipeline:
-    STAGES = ("ingress", "fetch", "stats")
+    STAGES = ("ingress", "fetch", "audit", "stats")
 
     def __init__(self, spark: SparkSession, work_dir: str, tables_dir: str,
                  settings: StatsSettings = STANDARD, alerts: AlertSettings = DEFAULT_ALERTS,
                  transport: Transport | None = None, bucket_seconds: int = 60,
                  stages: tuple[str, ...] = STAGES):
-        """``stages`` runs a prefix of the service: ``("ingress",)`` only
-        validates notices, ``("ingress", "fetch")`` also fetches files."""
+        """``stages`` runs part of the service: ``("ingress",)`` only validates
+        notices, ``("ingress", "fetch")`` also fetches files; ``"audit"`` adds
+        the audit trail and printout and ``"stats"`` the statistics and alerts."""
         self.stages = stages
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
@@ -104,7 +106,8 @@ class NoticePipeline:
                 .select("notice_id", "received_at", F.col("error").alias("reason")), batch_id)
         t.write("keys", validated.where(F.col("error").isNull()).drop("error"), batch_id)
         accepted = t.read_batch("keys", KEY_SCHEMA, batch_id)
-        t.write("audit_keys", records.audit_keys(accepted), batch_id)
+        if "audit" in self.stages:
+            t.write("audit_keys", records.audit_keys(accepted), batch_id)
         if "fetch" not in self.stages:
             return
 
@@ -115,17 +118,19 @@ class NoticePipeline:
         t.write("files", ok.select("notice_id", "key", "app", "landed_at", "content"), batch_id)
         t.write("missing", fetched.where(F.col("status") != "ok")
                 .select("notice_id", "key", "received_at", "status"), batch_id)
-        t.write("audit_files", records.audit_files(ok), batch_id)
-        t.write("printed", records.printed_content(ok), batch_id)
+        if "audit" in self.stages:
+            t.write("audit_files", records.audit_files(ok), batch_id)
+            t.write("printed", records.printed_content(ok), batch_id)
         if "stats" not in self.stages:
             return
 
         self.accumulator.apply(arrivals_of_fetches(ok, self.settings), batch_id)
         closed = t.read_batch("stats", STATS_SCHEMA, batch_id)
-        stage, level, prefix = STAT_AUDIT
-        t.write("audit_stats", closed.select(
-            F.lit(stage).alias("stage"), F.lit(level).alias("level"),
-            F.concat(F.lit(prefix), F.to_json(F.struct(*closed.columns))).alias("text")), batch_id)
+        if "audit" in self.stages:
+            stage, level, prefix = STAT_AUDIT
+            t.write("audit_stats", closed.select(
+                F.lit(stage).alias("stage"), F.lit(level).alias("level"),
+                F.concat(F.lit(prefix), F.to_json(F.struct(*closed.columns))).alias("text")), batch_id)
         self.alerts.append(closed.where(F.col("flagErrors") == 1), batch_id)
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
