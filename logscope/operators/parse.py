@@ -32,6 +32,8 @@ def spread(objects: DataFrame) -> DataFrame:
     A store of many files is read in many splits and is left alone; a table
     held in a few large row groups would otherwise be parsed by a few tasks.
     """
+    if objects.isStreaming:
+        return objects
     parallelism = objects.sparkSession.sparkContext.defaultParallelism
     if objects.rdd.getNumPartitions() < parallelism:
         return objects.repartition(parallelism)

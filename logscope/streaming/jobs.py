@@ -17,6 +17,7 @@ from logscope.config import COMPAT, DEFAULT_ALERTS, STANDARD, AlertSettings
 from logscope.operators.lateness import late_line_report
 from logscope.streaming.alerts_stream import AlertStage, Transport
 from logscope.streaming.log_stream import LogObjectStream, Outputs
+from logscope.streaming.native import NativeWindowStream
 from logscope.streaming.notice_pipeline import NoticePipeline
 from logscope.streaming.stat_stream import StatRecordStream
 from logscope.streaming.storage import new_work_dir
@@ -137,3 +138,10 @@ def fetch_announced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                               stages=("ingress", "fetch"))
     pipeline.run()
     return pipeline.fetched().select("notice_id", "key", "app", "landed_at", "content", "status")
+
+
+def stream_log_stats_native(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window statistics with Spark's own watermark, window and append output."""
+    stream = NativeWindowStream(spark, new_work_dir(spark, "stream_log_stats_native"))
+    stream.run(tables_dir)
+    return stream.stats()
