@@ -107,3 +107,39 @@ def test_statistics_topic_compaction_and_outbox_do_not_depend_on_batching(spark,
     assert rows(one.outbox()) == rows(many.outbox())
     assert one.outbox().count() == one.outbox().select("app", "windowstart", "windowend",
                                                         "numLogs", "numErrors").distinct().count()
+
+
+def test_notice_pipeline_alerts_each_window_once_across_restarts(spark, sf001, scratch):
+    from logscope.streaming.notice_pipeline import NoticePipeline
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    os.symlink(os.path.join(sf001, "log_objects.parquet"), os.path.join(tables, "log_objects.parquet"))
+    split_table(sf001, tables, "arrival_notices", "received_at", 3, write=[0])
+    work = os.path.join(scratch, "work")
+    NoticePipeline(spark, work, tables).run(1)
+    split_table(sf001, tables, "arrival_notices", "received_at", 3, write=[1, 2])
+    resumed = NoticePipeline(spark, work, tables)
+    resumed.run(1)
+    whole = NoticePipeline(spark, os.path.join(scratch, "whole"), sf001)
+    whole.run()
+    assert rows(resumed.outbox()) == rows(whole.outbox())
+    assert rows(resumed.stats()) == rows(whole.stats())
+    outbox = resumed.outbox()
+    assert outbox.count() == outbox.select("alert_id").distinct().count()
+
+
+def test_statistics_topic_resumes_without_double_counting(spark, sf001, scratch):
+    tables = os.path.join(scratch, "tables")
+    split_table(sf001, tables, "stat_records", "published_at", 2, write=[0])
+    work = os.path.join(scratch, "work")
+    StatRecordStream(spark, work).run(tables)
+    split_table(sf001, tables, "stat_records", "published_at", 2, write=[1])
+    resumed = StatRecordStream(spark, work)
+    resumed.run(tables)
+    resumed.run(tables)
+    whole = StatRecordStream(spark, os.path.join(scratch, "whole"))
+    whole.run(sf001)
+    assert rows(resumed.compacted()) == rows(whole.compacted())
+    assert rows(resumed.outbox()) == rows(whole.outbox())
+    assert resumed.audit().count() == whole.audit().count()
