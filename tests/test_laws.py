@@ -1,6 +1,7 @@
 """Laws the jobs must keep, checked on the stored tables."""
 
 import json
+import os
 import math
 
 from pyspark.sql import functions as F
@@ -103,3 +104,13 @@ def test_fanout_delivers_each_file_to_every_consumer(spark, sf0001):
     files = streams.stream_log_files(spark, sf0001)
     per_consumer = {r.consumer: r["count"] for r in deliveries.groupBy("consumer").count().collect()}
     assert per_consumer == {c: files.count() for c in ("printer", "audit", "statistics")}
+
+
+def test_written_tables_equal_the_queries(spark, sf0001, scratch):
+    out = os.path.join(scratch, "out")
+    outbox = batch.write_log_alerts(spark, sf0001, out)
+    assert sorted(outbox.collect()) == sorted(batch.log_alerts(spark, sf0001).collect())
+    stats = spark.read.parquet(os.path.join(out, "statistics"))
+    assert sorted(stats.collect()) == sorted(batch.log_stats(spark, sf0001).collect())
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert sorted(quarantine.collect()) == sorted(batch.invalid_lines(spark, sf0001).collect())
