@@ -7,9 +7,12 @@ up to its own, and updates the stored table keyed by ``(app, windowstart)``:
   contribution, written to ``contributions`` under the run's id);
 - a key that lands again retracts the contribution of its earlier version,
   read back from the contribution history of that key only;
-- the signed deltas are summed per window and merged into the previous
-  statistics table; windows whose count drops to zero are removed and flags
-  are recomputed (``stats`` under the run's id);
+- the signed deltas are summed per window and added to the window's last
+  stored counts, read back only for the windows changed, from their day
+  partitions; the new counts of those windows alone are written (``stats``
+  under the run's id, by day), so a run costs what it touches. The table is
+  the latest counts per window; windows at zero are left out and flags are
+  recomputed on read;
 - the cutoff of every run is recorded in ``runs``.
 
 A run with no new rows records its cutoff and changes nothing. Every run
@@ -27,15 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logscope.config import STANDARD, StatsSettings
+from logscope.functions.keys import log_date_from_key
 from logscope.operators.stats import finish, keep_versions, version_window_counts
 from logscope.sources.objects import current_versions
 from logscope.sources.tables import LOG_OBJECTS, read_table
-from logscope.streaming.storage import BatchTables, new_work_dir
+from logscope.streaming.storage import BatchTables, latest_per_key, new_work_dir
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("cutoff", T.TimestampType()),
-    T.StructField("stats_run", T.LongType()),
+    T.StructField("stats_run", T.LongType()),  # last run that changed the table
 ])
 CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -45,6 +49,15 @@ CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("numLogs", T.LongType()),
     T.StructField("numErrors", T.LongType()),
 ])
+CONTRIBUTIONS_BY_DAY = T.StructType(list(CONTRIBUTION_SCHEMA.fields)
+                                    + [T.StructField("key_day", T.DateType())])
+STATS_BY_DAY = T.StructType([
+    T.StructField("app", T.StringType()),
+    T.StructField("windowstart", T.LongType()),
+    T.StructField("numLogs", T.LongType()),
+    T.StructField("numErrors", T.LongType()),
+    T.StructField("day", T.LongType()),
+])
 COUNTS_SCHEMA = T.StructType([
     T.StructField("app", T.StringType()),
     T.StructField("windowstart", T.LongType()),
@@ -53,6 +66,10 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
+def _day(windowstart):
+    return F.floor(windowstart / 86400).cast("long")
+
+
 class IncrementalStats:
     def __init__(self, spark: SparkSession, store_dir: str, settings: StatsSettings = STANDARD):
         self.spark = spark
@@ -74,43 +91,55 @@ class IncrementalStats:
             window = window & (F.col("landed_at") > F.lit(previous_cutoff))
         new = log_objects.where(window)
         if new.select("landed_at").limit(1).count() > 0:
-            self._merge(new, run_id, stats_run)
+            self._merge(new, run_id)
             stats_run = run_id
         record = self.spark.createDataFrame([(run_id, cutoff, stats_run)], RUNS_SCHEMA)
         self.tables.write("runs", record.coalesce(1), run_id)
         return run_id
 
-    def _merge(self, new: DataFrame, run_id: int, stats_run: int | None) -> None:
+    def _merge(self, new: DataFrame, run_id: int) -> None:
         versions = current_versions(new)
         added = keep_versions(version_window_counts(new, self.settings), versions,
                               ("numLogs", "numErrors"))
-        self.tables.write("contributions", added.select(*CONTRIBUTION_SCHEMA.fieldNames()), run_id)
+        key_day = log_date_from_key(F.col("object_key"))
+        self.tables.write("contributions", added.select(*CONTRIBUTION_SCHEMA.fieldNames())
+                          .withColumn("key_day", key_day), run_id, partition_by=("key_day",))
 
-        history = self.tables.read("contributions", CONTRIBUTION_SCHEMA, before=run_id)
+        # Earlier contributions of the rewritten keys, read from the day
+        # partitions those keys name (all versions of a key share its day).
         touched = versions.select("object_key")
-        old = history.join(touched, "object_key", "left_semi")
+        key_days = [r[0] for r in touched.select(key_day).where(key_day.isNotNull()).distinct().collect()]
+        history = (self.tables.read("contributions", CONTRIBUTIONS_BY_DAY, before=run_id)
+                   .where(F.col("key_day").isNull() | F.col("key_day").isin(key_days)))
+        old = history.join(touched, "object_key", "left_semi").drop("key_day")
         latest = old.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
         retracted = old.join(latest, ["object_key", "landed_at"], "left_semi")
 
-        added_back = self.tables.read_batch("contributions", CONTRIBUTION_SCHEMA, run_id)
+        added_back = self.tables.read_batch("contributions", CONTRIBUTIONS_BY_DAY, run_id)
         deltas = added_back.select("app", "windowstart", "numLogs", "numErrors").unionByName(
             retracted.select("app", "windowstart", (-F.col("numLogs")).alias("numLogs"),
                              (-F.col("numErrors")).alias("numErrors")))
-        previous = (self.tables.read_batch("stats", COUNTS_SCHEMA, stats_run)
-                    if stats_run is not None else self.spark.createDataFrame([], COUNTS_SCHEMA))
-        merged = (previous.unionByName(deltas).groupBy("app", "windowstart")
-                  .agg(F.sum("numLogs").cast("long").alias("numLogs"),
-                       F.sum("numErrors").cast("long").alias("numErrors"))
-                  .where(F.col("numLogs") > 0))
-        self.tables.write("stats", merged, run_id)
+        changes = (deltas.groupBy("app", "windowstart")
+                   .agg(F.sum("numLogs").alias("dLogs"), F.sum("numErrors").alias("dErrors")))
+        days = [r[0] for r in changes.select(_day(F.col("windowstart"))).distinct().collect()]
+        history = (self.tables.read_with_batch("stats", STATS_BY_DAY, before=run_id)
+                   .where(F.col("day").isin(days))
+                   .join(changes.select("app", "windowstart"), ["app", "windowstart"], "left_semi"))
+        previous = latest_per_key(history, ["app", "windowstart"], ["numLogs", "numErrors"])
+        updated = (changes.join(previous, ["app", "windowstart"], "left")
+                   .select("app", "windowstart",
+                           (F.coalesce("numLogs", F.lit(0)) + F.col("dLogs")).cast("long").alias("numLogs"),
+                           (F.coalesce("numErrors", F.lit(0)) + F.col("dErrors")).cast("long").alias("numErrors"),
+                           _day(F.col("windowstart")).alias("day")))
+        # Only the windows this run changed are written; a window whose count
+        # drops to zero is written with zero and left out of the table.
+        self.tables.write("stats", updated, run_id, partition_by=("day",))
 
     def stats(self) -> DataFrame:
-        """The stored statistics table as of the last run."""
-        runs = self._runs()
-        if not runs or runs[-1].stats_run is None:
-            return finish(self.spark.createDataFrame([], COUNTS_SCHEMA), self.settings)
-        return finish(self.tables.read_batch("stats", COUNTS_SCHEMA, runs[-1].stats_run),
-                      self.settings)
+        """The stored statistics table: per window, the counts written last."""
+        latest = latest_per_key(self.tables.read_with_batch("stats", STATS_BY_DAY),
+                                ["app", "windowstart"], ["numLogs", "numErrors"])
+        return finish(latest.where(F.col("numLogs") > 0), self.settings)
 
     def cutoffs(self) -> DataFrame:
         return self.tables.read("runs", RUNS_SCHEMA)

@@ -9,9 +9,10 @@ micro-batch, decodes the records (faulty ones are skipped) and then:
   nothing);
 - upserts the compacted table: per application and window the record with
   the latest ``published_at`` (ties by partition, then offset) and the
-  number of deliveries. The compacted table is bounded by the number of
-  windows, and each batch's version replaces the previous one, so a
-  replayed batch does not count deliveries twice.
+  number of deliveries. Each batch writes new versions of the windows it
+  touches only, partitioned by day; the table is the latest version per
+  window. A replayed batch replaces its own versions, so deliveries are
+  not counted twice.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from logscope.operators import records
 from logscope.sources.stat_topic import STAT_FIELDS, decoded_stats
 from logscope.sources.tables import STAT_RECORDS, stream_table
 from logscope.streaming.alerts_stream import AlertStage, Transport
-from logscope.streaming.storage import BatchTables
+from logscope.streaming.storage import BatchTables, latest_per_key
 
 COMPACT_SCHEMA = T.StructType([
     T.StructField("app", T.StringType()),
@@ -39,6 +40,7 @@ COMPACT_SCHEMA = T.StructType([
     T.StructField("topic_offset", T.LongType()),
     T.StructField("deliveries", T.LongType()),
 ])
+COMPACT_BY_DAY = T.StructType(list(COMPACT_SCHEMA.fields) + [T.StructField("day", T.LongType())])
 AUDIT_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("topic_offset", T.LongType()),
@@ -49,8 +51,17 @@ AUDIT_SCHEMA = T.StructType([
 WINDOW_KEY = ["app", "windowstart", "windowend"]
 
 
+def window_day(windowstart):
+    """Day number of a window start, used to partition state by day."""
+    return F.floor(windowstart / 86400).cast("long")
+
+
 def compact(decoded: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Latest record and delivery count per application and window."""
+    """Latest record and delivery count per application and window.
+
+    ``previous`` holds the compacted rows of the windows already seen (with
+    their delivery counts so far); batch records count one delivery each.
+    """
     batch = decoded.select(*STAT_FIELDS, "published_at", "topic_partition", "topic_offset",
                            F.lit(1).cast("long").alias("deliveries"))
     rows = batch if previous is None else previous.select(*COMPACT_SCHEMA.fieldNames()).unionByName(batch)
@@ -76,8 +87,24 @@ class StatRecordStream:
         decoded = decoded_stats(batch_df, keep=("published_at",))
         self.tables.write("audit", records.audit_stats(decoded), batch_id)
         self.alert_stage.append(decoded.where(F.col("flagErrors") == 1), batch_id)
-        previous = self.tables.read_batch("compacted", COMPACT_SCHEMA, batch_id - 1)
-        self.tables.write("compacted", compact(decoded, previous), batch_id)
+        self._upsert_compacted(decoded, batch_id)
+
+    def _upsert_compacted(self, decoded: DataFrame, batch_id: int) -> None:
+        """Write the new version of each window the batch touches.
+
+        Earlier versions are read back only for the touched windows, from the
+        day partitions they fall in, so a batch costs what it touches, not
+        the size of the whole table.
+        """
+        touched = decoded.select(*WINDOW_KEY).distinct()
+        days = [r[0] for r in touched.select(window_day(F.col("windowstart"))).distinct().collect()]
+        history = (self.tables.read_with_batch("compacted", COMPACT_BY_DAY, before=batch_id)
+                   .where(F.col("day").isin(days))
+                   .join(touched, WINDOW_KEY, "left_semi"))
+        values = [c for c in COMPACT_SCHEMA.fieldNames() if c not in WINDOW_KEY]
+        previous = latest_per_key(history, WINDOW_KEY, values)
+        merged = compact(decoded, previous).withColumn("day", window_day(F.col("windowstart")))
+        self.tables.write("compacted", merged, batch_id, partition_by=("day",))
 
     def run(self, tables_dir: str, max_files_per_trigger: int | None = None) -> None:
         source = stream_table(self.spark, tables_dir, STAT_RECORDS, max_files_per_trigger)
@@ -93,5 +120,7 @@ class StatRecordStream:
         return self.tables.read("audit", AUDIT_SCHEMA)
 
     def compacted(self) -> DataFrame:
-        """The compacted table as of the last batch."""
-        return self.tables.read_latest("compacted", COMPACT_SCHEMA)
+        """The compacted table: per window, the version written last."""
+        values = [c for c in COMPACT_SCHEMA.fieldNames() if c not in WINDOW_KEY]
+        return latest_per_key(self.tables.read_with_batch("compacted", COMPACT_BY_DAY),
+                              WINDOW_KEY, values).select(*COMPACT_SCHEMA.fieldNames())

@@ -70,6 +70,14 @@ class BatchTables:
             df = df.where(F.col("batch_id") < before)
         return df.select(*schema.fieldNames())
 
+    def read_with_batch(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """All batches of a table with their ``batch_id`` column."""
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        if not path_exists(self.spark, self.path(table)):
+            return self._empty(with_batch)
+        df = self.spark.read.schema(with_batch).parquet(self.path(table))
+        return df if before is None else df.where(F.col("batch_id") < before)
+
     def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
         """The folder of the last batch that wrote a table (for whole-table state)."""
         if not path_exists(self.spark, self.path(table)):
@@ -98,3 +106,9 @@ def read_progress(tables: BatchTables, batch_id: int) -> int | None:
 def write_progress(tables: BatchTables, batch_id: int, max_ms: int | None) -> None:
     df = tables.spark.createDataFrame([(max_ms,)], PROGRESS_SCHEMA)
     tables.write("progress", df.coalesce(1), batch_id)
+
+
+def latest_per_key(history: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, the values written by the latest batch (a partial ``max_by``)."""
+    latest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return history.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")

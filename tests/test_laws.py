@@ -1,8 +1,8 @@
 """Laws the jobs must keep, checked on the stored tables."""
 
 import json
-import os
 import math
+import os
 
 from pyspark.sql import functions as F
 
