@@ -74,16 +74,6 @@ STATS_SCHEMA = T.StructType([
     T.StructField("numErrors", T.LongType()),
     T.StructField("flagErrors", T.LongType()),
 ])
-ARRIVAL_SCHEMA = T.StructType([
-    T.StructField("arrival_time", T.TimestampType()),
-    T.StructField("app", T.StringType()),
-    T.StructField("windowstart", T.LongType()),
-    T.StructField("numLogs", T.LongType()),
-    T.StructField("numErrors", T.LongType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("min_ms", T.LongType()),
-    T.StructField("max_ms", T.LongType()),
-])
 LATE_SCHEMA = T.StructType([
     T.StructField("arrival_time", T.TimestampType()),
     T.StructField("app", T.StringType()),
@@ -167,15 +157,17 @@ class WindowAccumulator:
 
     def apply(self, per_arrival: DataFrame, batch_id: int) -> None:
         tables, s = self.tables, self.settings
-        # The batch's small per-version counts are written once and read back,
-        # so the parse runs once however many outputs use them.
-        tables.write("arrivals", per_arrival, batch_id)
-        per_arrival = tables.read_batch("arrivals", ARRIVAL_SCHEMA, batch_id)
-        prior_max = read_progress(tables, batch_id)
-        max_ms = lateness.latest_event_ms(per_arrival, prior_max)
-        marked = lateness.mark_arrivals(per_arrival, prior_max, s.delay_seconds * 1000,
-                                        s.window_seconds, self.bucket_seconds)
-        tables.write("marked", marked, batch_id)
+        # The batch's small per-version counts are cached, so the parse runs
+        # once for both uses; the written ``marked`` table then cuts the lineage.
+        per_arrival = per_arrival.persist()
+        try:
+            prior_max = read_progress(tables, batch_id)
+            max_ms = lateness.latest_event_ms(per_arrival, prior_max)
+            marked = lateness.mark_arrivals(per_arrival, prior_max, s.delay_seconds * 1000,
+                                            s.window_seconds, self.bucket_seconds)
+            tables.write("marked", marked, batch_id)
+        finally:
+            per_arrival.unpersist()
         marked = tables.read_batch("marked", MARKED_SCHEMA, batch_id)
         open_windows = tables.read_batch("open", lateness.OPEN_WINDOW_SCHEMA, batch_id - 1)
         closing = lateness.close_windows(marked, open_windows, max_ms, s.window_seconds,
