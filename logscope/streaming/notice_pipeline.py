@@ -7,9 +7,9 @@ batch id (see ``storage``), so a restarted or replayed batch repeats nothing:
 1. ingress: validate notices; accepted keys go to ``keys``, rejected notices
    with their reason to ``rejected``;
 2. fetch: each accepted notice reads the version of its key the store held
-   at ``received_at`` (an as-of lookup against the stored objects); fetched
-   files go to the file topic table ``files``, notices naming nothing go to
-   ``missing``;
+   at ``received_at`` (an as-of lookup against the stored objects) into the
+   file topic table ``fetched`` (file records are its rows with status
+   ``ok``); notices naming nothing or a bad key also go to ``missing``;
    audit (with the other stages): each accepted key, fetched file and closed
    window is audited (``audit_keys``, ``audit_files``, ``audit_stats``) and
    each fetched file printed (``printed``);
@@ -114,8 +114,9 @@ class NoticePipeline:
         objects = read_table(self.spark, self.tables_dir, LOG_OBJECTS)
         t.write("fetched", fetch_announced(accepted, objects), batch_id)
         fetched = t.read_batch("fetched", FETCHED_SCHEMA, batch_id)
+        # ``fetched`` is the file topic table: its rows with status ok are the
+        # file records, so content is written once.
         ok = fetched.where(F.col("status") == "ok")
-        t.write("files", ok.select("notice_id", "key", "app", "landed_at", "content"), batch_id)
         t.write("missing", fetched.where(F.col("status") != "ok")
                 .select("notice_id", "key", "received_at", "status"), batch_id)
         if "audit" in self.stages:
@@ -149,6 +150,11 @@ class NoticePipeline:
     def fetched(self) -> DataFrame:
         return self.tables.read("fetched", FETCHED_SCHEMA)
 
+    def files(self) -> DataFrame:
+        """File records published on the file topic."""
+        return self.fetched().where(F.col("status") == "ok").select(
+            "notice_id", "key", "app", "landed_at", "content")
+
     def validated(self) -> DataFrame:
         """Every notice with its outcome: accepted keys and rejected notices."""
         keys = self.tables.read("keys", KEY_SCHEMA).withColumn("error", F.lit(None).cast("string"))
