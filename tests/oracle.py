@@ -13,7 +13,7 @@ import duckdb
 TABLES = ("log_objects", "arrival_notices", "bucket_events", "stat_records", "events")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("logscope.plans").joinpath("sql", f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Library jobs by name, for tests that compare them with reference SQL."""
+"""Library jobs by name, for tests that compare them with expected-result SQL."""
 
 from logscope.plans import batch, incremental
 from logscope.streaming import jobs as streams
