@@ -91,14 +91,15 @@ def stream_alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert rows from the statistics topic, once per distinct flagged record."""
-    stream = StatRecordStream(spark, new_work_dir(spark, "alert_outbox"))
+    stream = StatRecordStream(spark, new_work_dir(spark, "alert_outbox"), outputs=("alerts",))
     stream.run(tables_dir)
     return stream.outbox()
 
 
 def stat_records_compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest statistics record per application and window, with deliveries."""
-    stream = StatRecordStream(spark, new_work_dir(spark, "stat_records_compacted"))
+    stream = StatRecordStream(spark, new_work_dir(spark, "stat_records_compacted"),
+                              outputs=("compact",))
     stream.run(tables_dir)
     return stream.compacted().select("app", "windowstart", "windowend", "numLogs", "numErrors",
                                      "flagErrors", "published_at", "deliveries")

@@ -74,8 +74,13 @@ def compact(decoded: DataFrame, previous: DataFrame | None = None) -> DataFrame:
 
 
 class StatRecordStream:
+    OUTPUTS = ("audit", "alerts", "compact")
+
     def __init__(self, spark: SparkSession, work_dir: str, alerts: AlertSettings = DEFAULT_ALERTS,
-                 transport: Transport | None = None):
+                 transport: Transport | None = None, outputs: tuple[str, ...] = OUTPUTS):
+        """``outputs`` picks the consumers of the topic: the audit trail, the
+        alert outbox and the compacted table."""
+        self.outputs = outputs
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.tables = BatchTables(spark, f"{self.work_dir}/tables")
@@ -84,10 +89,17 @@ class StatRecordStream:
                                                  "numLogs", "numErrors"))
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
-        decoded = decoded_stats(batch_df, keep=("published_at",))
-        self.tables.write("audit", records.audit_stats(decoded), batch_id)
-        self.alert_stage.append(decoded.where(F.col("flagErrors") == 1), batch_id)
-        self._upsert_compacted(decoded, batch_id)
+        # Records are decoded once per batch for all consumers.
+        decoded = decoded_stats(batch_df, keep=("published_at",)).persist()
+        try:
+            if "audit" in self.outputs:
+                self.tables.write("audit", records.audit_stats(decoded), batch_id)
+            if "alerts" in self.outputs:
+                self.alert_stage.append(decoded.where(F.col("flagErrors") == 1), batch_id)
+            if "compact" in self.outputs:
+                self._upsert_compacted(decoded, batch_id)
+        finally:
+            decoded.unpersist()
 
     def _upsert_compacted(self, decoded: DataFrame, batch_id: int) -> None:
         """Write the new version of each window the batch touches.
