@@ -228,7 +228,10 @@ class LogObjectStream:
                 # the statistics; lines of versions that are not first landings
                 # are dropped by a join with the small table of taken keys, so
                 # file content is never shuffled.
+                needed = ["object_key", "landed_at", "line_no", "app", "kind", "line",
+                          "event_time", "level"] + (["message"] if self.outputs.messages else [])
                 lines = (parse_lines(batch.select("object_key", "landed_at", "content"))
+                         .select(*needed)
                          .join(taken, ["object_key", "landed_at"])
                          .persist(StorageLevel.MEMORY_AND_DISK))
                 once = once_per_copy(lines)
