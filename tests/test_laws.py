@@ -114,3 +114,13 @@ def test_written_tables_equal_the_queries(spark, sf0001, scratch):
     assert sorted(stats.collect()) == sorted(batch.log_stats(spark, sf0001).collect())
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert sorted(quarantine.collect()) == sorted(batch.invalid_lines(spark, sf0001).collect())
+
+
+def test_key_json_is_accepted_again_with_the_same_values(spark, sf001):
+    from logscope.sources.notices import ingest_notices
+
+    accepted = batch.ingest_notices(spark, sf001).where("error IS NULL")
+    again = batch.json_keys(spark, sf001).join(accepted.select("notice_id", "received_at"), "notice_id")
+    revalidated = ingest_notices(again.select("notice_id", "received_at", F.col("json").alias("body")))
+    assert revalidated.where("error IS NOT NULL").count() == 0
+    assert sorted(revalidated.drop("error").collect()) == sorted(accepted.drop("error").collect())
