@@ -22,7 +22,10 @@ FETCH_COLUMNS = ("notice_id", "key", "app", "landed_at", "content", "status")
 def fetch_announced(accepted: DataFrame, log_objects: DataFrame,
                     bucket_seconds: int = 3600) -> DataFrame:
     """``notice_id, key, app, landed_at, content, status`` (+ ``received_at``)."""
-    versions = (object_versions(log_objects)
+    # Versions of the announced keys only: the store's key column is
+    # semi-joined with the notices' keys before the versions are aggregated.
+    announced = accepted.select(F.col("key").alias("object_key")).distinct()
+    versions = (object_versions(log_objects.join(announced, "object_key", "left_semi"))
                 .select(F.col("object_key").alias("key"), F.col("landed_at")))
     resolved = latest_at_or_before(
         accepted.select("notice_id", "received_at", "key"), versions,
