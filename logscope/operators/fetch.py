@@ -12,16 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.keys import app_from_key
+from logscope.functions.keys import app_from_key, log_date_from_key
 from logscope.operators.asof import latest_at_or_before
 from logscope.sources.objects import distinct_versions, object_versions
 
 FETCH_COLUMNS = ("notice_id", "key", "app", "landed_at", "content", "status")
 
 
-def fetch_announced(accepted: DataFrame, log_objects: DataFrame,
-                    bucket_seconds: int = 3600) -> DataFrame:
-    """``notice_id, key, app, landed_at, content, status`` (+ ``received_at``)."""
+def prune_to_announced_days(accepted: DataFrame, log_objects: DataFrame, day_column: str) -> DataFrame:
+    """Keep the store partitions of the days the accepted keys name.
+
+    For a store partitioned by the day its keys name (``day_column``, null
+    for keys that name none), this turns into partition pruning: a batch of
+    notices reads only the days it announces. The list of days is small,
+    one value per distinct day.
+    """
+    day = log_date_from_key(F.col("key"))
+    days = [r[0] for r in accepted.select(day.alias("d")).where(F.col("d").isNotNull())
+            .distinct().collect()]
+    return log_objects.where(F.col(day_column).isNull() | F.col(day_column).isin(days))
+
+
+def fetch_announced(accepted: DataFrame, log_objects: DataFrame, bucket_seconds: int = 3600,
+                    store_day_column: str | None = None) -> DataFrame:
+    """``notice_id, key, app, landed_at, content, status`` (+ ``received_at``).
+
+    ``store_day_column`` names the partition column of a store laid out by
+    the day its keys name; the fetch then reads only the announced days.
+    """
+    if store_day_column:
+        log_objects = prune_to_announced_days(accepted, log_objects, store_day_column)
     # Versions of the announced keys only: the store's key column is
     # semi-joined with the notices' keys before the versions are aggregated.
     announced = accepted.select(F.col("key").alias("object_key")).distinct()

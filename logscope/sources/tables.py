@@ -61,7 +61,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     path = table_path(tables_dir, name)
     if _is_directory(spark, path):
         return reader.option("pathGlobFilter", "*.parquet").load(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(tables_dir)
+    # A single file is read from its folder; partition inference is turned off
+    # so that partitioned tables beside it do not confuse the listing.
+    return (reader.option("pathGlobFilter", f"{name}.parquet")
+            .option("recursiveFileLookup", "true").load(tables_dir))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

@@ -79,11 +79,14 @@ class NoticePipeline:
     def __init__(self, spark: SparkSession, work_dir: str, tables_dir: str,
                  settings: StatsSettings = STANDARD, alerts: AlertSettings = DEFAULT_ALERTS,
                  transport: Transport | None = None, bucket_seconds: int = 60,
-                 stages: tuple[str, ...] = STAGES):
+                 stages: tuple[str, ...] = STAGES, store_day_column: str | None = None):
         """``stages`` runs part of the service: ``("ingress",)`` only validates
         notices, ``("ingress", "fetch")`` also fetches files; ``"audit"`` adds
-        the audit trail and printout and ``"stats"`` the statistics and alerts."""
+        the audit trail and printout and ``"stats"`` the statistics and alerts.
+        ``store_day_column`` names the partition column of a store laid out by
+        the day its keys name, so each fetch reads only the announced days."""
         self.stages = stages
+        self.store_day_column = store_day_column
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.tables_dir = tables_dir
@@ -112,7 +115,8 @@ class NoticePipeline:
             return
 
         objects = read_table(self.spark, self.tables_dir, LOG_OBJECTS)
-        t.write("fetched", fetch_announced(accepted, objects), batch_id)
+        t.write("fetched", fetch_announced(accepted, objects,
+                                           store_day_column=self.store_day_column), batch_id)
         fetched = t.read_batch("fetched", FETCHED_SCHEMA, batch_id)
         # ``fetched`` is the file topic table: its rows with status ok are the
         # file records, so content is written once.

@@ -143,3 +143,33 @@ def test_statistics_topic_resumes_without_double_counting(spark, sf001, scratch)
     assert rows(resumed.compacted()) == rows(whole.compacted())
     assert rows(resumed.outbox()) == rows(whole.outbox())
     assert resumed.audit().count() == whole.audit().count()
+
+
+def test_fetch_from_a_day_partitioned_store_reads_only_announced_days(spark, sf001, scratch):
+    from logscope.functions.keys import log_date_from_key
+    from logscope.operators.fetch import fetch_announced
+    from logscope.sources.notices import accepted_keys
+    from logscope.streaming.notice_pipeline import NoticePipeline
+
+    tables = os.path.join(scratch, "tables")
+    objects = spark.read.parquet(os.path.join(sf001, "log_objects.parquet"))
+    (objects.withColumn("log_day", log_date_from_key(F.col("object_key")))
+     .write.partitionBy("log_day").parquet(os.path.join(tables, "log_objects.parquet")))
+    os.symlink(os.path.join(sf001, "arrival_notices.parquet"), os.path.join(tables, "arrival_notices.parquet"))
+
+    by_day = NoticePipeline(spark, os.path.join(scratch, "by_day"), tables,
+                            stages=("ingress", "fetch"), store_day_column="log_day")
+    by_day.run()
+    flat = NoticePipeline(spark, os.path.join(scratch, "flat"), sf001, stages=("ingress", "fetch"))
+    flat.run()
+    assert rows(by_day.fetched()) == rows(flat.fetched())
+
+    notices = spark.read.parquet(os.path.join(sf001, "arrival_notices.parquet"))
+    one_day = accepted_keys(notices).where(F.col("key").contains(".2026-05-04."))
+    stored = spark.read.parquet(os.path.join(tables, "log_objects.parquet"))
+    import contextlib
+    import io
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        fetch_announced(one_day, stored, store_day_column="log_day").explain("formatted")
+    assert "PartitionFilters: [(isnull(log_day" in text.getvalue()
