@@ -137,6 +137,30 @@ def log_alerts(spark: SparkSession, tables_dir: str,
     return outbox_rows(flagged, alerts).select(*OUTBOX_COLUMNS)
 
 
+def write_log_files(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the file records and, apart, the objects set aside as ``bad_key``.
+
+    Returns the file records as read back from ``out_dir``.
+    """
+    out = out_dir.rstrip("/")
+    current = O.current_objects(_objects(spark, tables_dir))
+    O.bad_key_files(current).write.mode("overwrite").parquet(f"{out}/bad_keys")
+    O.log_files(current).write.mode("overwrite").parquet(f"{out}/files")
+    return spark.read.parquet(f"{out}/files")
+
+
+def write_log_messages(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the message table and the quarantine of rejected lines.
+
+    Returns the message table as read back from ``out_dir``.
+    """
+    out = out_dir.rstrip("/")
+    lines = current_lines(spark, tables_dir)
+    records.invalid_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    records.log_messages(lines).write.mode("overwrite").parquet(f"{out}/messages")
+    return spark.read.parquet(f"{out}/messages")
+
+
 def write_log_stats(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the statistics table and the quarantine of rejected lines.
 

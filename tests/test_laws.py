@@ -124,3 +124,14 @@ def test_key_json_is_accepted_again_with_the_same_values(spark, sf001):
     revalidated = ingest_notices(again.select("notice_id", "received_at", F.col("json").alias("body")))
     assert revalidated.where("error IS NOT NULL").count() == 0
     assert sorted(revalidated.drop("error").collect()) == sorted(accepted.drop("error").collect())
+
+
+def test_written_files_and_messages_equal_the_queries(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "out")
+    files = batch.write_log_files(spark, odd_dir, out)
+    assert sorted(files.collect()) == sorted(batch.log_files(spark, odd_dir).collect())
+    bad = spark.read.parquet(os.path.join(out, "bad_keys"))
+    assert sorted(bad.collect()) == sorted(batch.bad_key_files(spark, odd_dir).collect())
+    assert bad.where("reason <> 'bad_key'").count() == 0
+    messages = batch.write_log_messages(spark, odd_dir, out)
+    assert sorted(messages.collect()) == sorted(batch.log_messages(spark, odd_dir).collect())
