@@ -173,3 +173,32 @@ def test_fetch_from_a_day_partitioned_store_reads_only_announced_days(spark, sf0
     with contextlib.redirect_stdout(text):
         fetch_announced(one_day, stored, store_day_column="log_day").explain("formatted")
     assert "PartitionFilters: [(isnull(log_day" in text.getvalue()
+
+
+def test_transport_receives_each_new_alert_once(spark, sf001, scratch):
+    import uuid
+
+    delivered_dir = os.path.join(scratch, "delivered")
+    os.makedirs(delivered_dir)
+
+    def transport(rows):
+        # Records the ids it was handed, one file per partition call.
+        ids = [r.alert_id + "|" + str(r.numLogs) + "|" + str(r.numErrors) for r in rows]
+        with open(os.path.join(delivered_dir, uuid.uuid4().hex), "w") as fh:
+            fh.write("\n".join(ids))
+
+    def delivered():
+        out = []
+        for name in os.listdir(delivered_dir):
+            with open(os.path.join(delivered_dir, name)) as fh:
+                out += [line for line in fh.read().split("\n") if line]
+        return out
+
+    work = os.path.join(scratch, "work")
+    stream = StatRecordStream(spark, work, transport=transport, outputs=("alerts",))
+    stream.run(sf001)
+    first = delivered()
+    assert len(first) == stream.outbox().count() > 0
+    assert len(first) == len(set(first))
+    StatRecordStream(spark, work, transport=transport, outputs=("alerts",)).run(sf001)
+    assert sorted(delivered()) == sorted(first)  # a rerun with nothing new delivers nothing
