@@ -96,3 +96,18 @@ def test_compat_fields_by_position(spark):
     got = [(r.second, r.level, r.message) for r in rows]
     assert got == [(43201, "WARN", "disk"), (43202, "WARN", "-"), (43203, "ERROR", "disk"),
                    (43204, "WARN", None), (None, "WARN", "x"), (None, None, None)]
+
+
+def test_a_version_stored_many_times_counts_once(spark):
+    from logscope.operators.stats import log_stats
+    from logscope.sources.objects import current_objects
+
+    later = LANDED + dt.timedelta(minutes=5)
+    old = "12:00:01.000 [t] WARN a.B - old\n"
+    new = "12:00:01.000 [t] WARN a.B - new\n12:00:02.000 [t] ERROR a.B - new\n"
+    rows = [(KEY, LANDED, old)] * 3 + [(KEY, later, new)] * 50
+    objects = spark.createDataFrame(rows, "object_key string, landed_at timestamp, content string")
+    stats = log_stats(objects.repartition(8)).collect()
+    assert [(r.numLogs, r.numErrors) for r in stats] == [(2, 2)]
+    lines = parse_lines(current_objects(objects.repartition(8))).collect()
+    assert sorted(r.message for r in lines) == ["new", "new"]
