@@ -121,3 +121,41 @@ def notice_reject_summary(validated: DataFrame) -> DataFrame:
     return (validated.groupBy(utc_date(F.col("received_at")).alias("day"),
                               F.coalesce(F.col("error"), F.lit("accepted")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("notices")))
+
+
+# Mirror of a timestamp around a far date, so "earliest at or after" becomes
+# "latest at or before" for the as-of lookup.
+_MIRROR_MICROS = 4_102_444_800_000_000  # 2100-01-01 UTC
+
+
+def _mirrored(ts):
+    return F.timestamp_micros(F.lit(_MIRROR_MICROS) - F.unix_micros(ts))
+
+
+def notice_latency(log_objects: DataFrame, accepted: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per application: how long landed files wait for their first notice.
+
+    Each stored version is matched with the earliest accepted notice naming
+    its exact key at or after its landing (the as-of lookup in mirrored
+    time). Columns: ``app, landings, announced, unannounced,
+    p50_latency_s, p95_latency_s, max_latency_s``; quantiles come from
+    ``percentile_approx``.
+    """
+    versions = object_versions(log_objects).select(
+        "object_key", "landed_at", _mirrored(F.col("landed_at")).alias("_probe"))
+    notices = accepted.select(F.col("key").alias("object_key"),
+                              _mirrored(F.col("received_at")).alias("_notice"))
+    matched = latest_at_or_before(versions, notices, key="object_key", probe_time="_probe",
+                                  version_time="_notice", out="_first")
+    latency = (F.unix_micros(_mirrored(F.col("_first"))) - F.unix_micros("landed_at")) / 1_000_000.0
+    per_version = matched.select(app_from_key(F.col("object_key")).alias("app"),
+                                 F.when(F.col("_first").isNotNull(), latency).alias("latency"))
+    return (per_version.groupBy("app")
+            .agg(F.count(F.lit(1)).alias("landings"),
+                 F.count("latency").alias("announced"),
+                 F.count_if(F.col("latency").isNull()).alias("unannounced"),
+                 F.percentile_approx("latency", [0.5, 0.95], accuracy).alias("_q"),
+                 F.max("latency").alias("max_latency_s"))
+            .select("app", "landings", "announced", "unannounced",
+                    F.col("_q")[0].alias("p50_latency_s"), F.col("_q")[1].alias("p95_latency_s"),
+                    "max_latency_s"))

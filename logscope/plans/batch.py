@@ -229,6 +229,11 @@ def repeated_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.repeated_notices(_accepted(spark, tables_dir), _objects(spark, tables_dir))
 
 
+def notice_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application, seconds from a file's landing to its first notice."""
+    return catalog.notice_latency(_objects(spark, tables_dir), _accepted(spark, tables_dir))
+
+
 def fetch_announced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetched = fetch_announced(_accepted(spark, tables_dir), _objects(spark, tables_dir))
     return fetched.select(*FETCH_COLUMNS)

@@ -135,3 +135,33 @@ def test_written_files_and_messages_equal_the_queries(spark, odd_dir, scratch):
     assert bad.where("reason <> 'bad_key'").count() == 0
     messages = batch.write_log_messages(spark, odd_dir, out)
     assert sorted(messages.collect()) == sorted(batch.log_messages(spark, odd_dir).collect())
+
+
+def test_notice_latency_matches_a_brute_force_search(spark, sf001):
+    import duckdb
+
+    objects = os.path.join(sf001, "log_objects.parquet")
+    versions = duckdb.sql(f"SELECT DISTINCT object_key, epoch_us(landed_at) FROM '{objects}'").fetchall()
+    accepted = [(r.key, r.received_at) for r in batch.ingest_notices(spark, sf001)
+                .where("error IS NULL").select("key", F.unix_micros("received_at").alias("received_at"))
+                .collect()]
+    by_key = {}
+    for key, t in accepted:
+        by_key.setdefault(key, []).append(t)
+    from logscope.functions.keys import app_from_key
+    apps = {r.k: r.app for r in spark.createDataFrame([(k,) for k, _ in versions], "k string")
+            .select("k", app_from_key(F.col("k")).alias("app")).collect()}
+    expected = {}
+    for key, landed in versions:
+        later = [t for t in by_key.get(key, []) if t >= landed]
+        latency = (min(later) - landed) / 1e6 if later else None
+        expected.setdefault(apps[key], []).append(latency)
+    got = {r.app: r for r in batch.notice_latency(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for app, values in expected.items():
+        row = got[app]
+        found = sorted(v for v in values if v is not None)
+        assert (row.landings, row.announced, row.unannounced) == (len(values), len(found), len(values) - len(found))
+        if found:
+            assert math.isclose(row.max_latency_s, found[-1], abs_tol=1e-6)
+            assert any(math.isclose(row.p50_latency_s, v, abs_tol=1e-6) for v in found)
