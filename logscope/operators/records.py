@@ -22,6 +22,7 @@ from logscope.sources.stat_topic import STAT_FIELDS
 
 
 def file_json(app: Column, content: Column) -> Column:
+    """A file record as a JSON object of ``app`` and ``content``."""
     return F.to_json(F.struct(app.alias("app"), content.alias("content")))
 
 
@@ -58,19 +59,23 @@ def _audit(df: DataFrame, ids, spec: tuple[str, str, str], record: Column) -> Da
 
 
 def audit_keys(accepted: DataFrame) -> DataFrame:
+    """Audit entries of accepted key records."""
     record = F.to_json(F.struct(F.col("app_id").alias("appId"), F.col("key")))
     return _audit(accepted, ["notice_id"], KEY_AUDIT, record)
 
 
 def audit_files(fetched_ok: DataFrame) -> DataFrame:
+    """Audit entries of fetched file records."""
     return _audit(fetched_ok, ["notice_id"], FILE_AUDIT, file_json(F.col("app"), F.col("content")))
 
 
 def audit_stats(decoded: DataFrame) -> DataFrame:
+    """Audit entries of decoded statistics records."""
     record = F.to_json(F.struct(*[F.col(f) for f in STAT_FIELDS]))
     return _audit(decoded, ["topic_partition", "topic_offset"], STAT_AUDIT, record)
 
 
 def printed_content(fetched_ok: DataFrame) -> DataFrame:
+    """Each fetched file's content after the printer's prefix."""
     return fetched_ok.select("notice_id",
                              F.concat(F.lit(PRINT_PREFIX), F.col("content")).alias("text"))

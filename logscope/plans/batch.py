@@ -68,34 +68,42 @@ def parse_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message records (time in epoch ms, level, message) of every event line."""
     return records.log_messages(current_lines(spark, tables_dir))
 
 
 def invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines with their kind as the reason (the quarantine)."""
     return records.invalid_lines(current_lines(spark, tables_dir))
 
 
 def json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event lines encoded as JSON message records."""
     return records.message_records_json(current_lines(spark, tables_dir))
 
 
 def json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current file records encoded as JSON, as they travel on the file topic."""
     return records.file_records_json(log_files(spark, tables_dir))
 
 
 def file_line_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current object: lines of each kind, problem lines and event span."""
     return reports.file_line_census(_objects(spark, tables_dir))
 
 
 def level_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event lines per application, UTC hour and level."""
     return reports.level_counts_hourly(_objects(spark, tables_dir))
 
 
 def top_error_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each application's ten most frequent warning and error messages."""
     return reports.top_error_messages(_objects(spark, tables_dir))
 
 
 def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application, seconds from a file's last event line to its landing."""
     return reports.landing_lag_quantiles(_objects(spark, tables_dir))
 
 
@@ -119,14 +127,17 @@ def log_stats_windowed(spark: SparkSession, tables_dir: str, window_seconds: int
 
 
 def daily_app_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application and UTC day: windows, lines, problems and the worst window."""
     return reports.daily_app_summary(log_stats(spark, tables_dir))
 
 
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back-to-back flagged windows of an application merged into episodes."""
     return reports.alert_episodes(log_stats(spark, tables_dir))
 
 
 def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application, totals and alerts under the standard and compat rules."""
     return reports.preset_comparison(log_stats(spark, tables_dir), log_stats_compat(spark, tables_dir))
 
 
@@ -186,46 +197,57 @@ def write_log_alerts(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def object_key_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored key with application, day, versions and naming status."""
     return catalog.object_key_catalog(_objects(spark, tables_dir))
 
 
 def rewritten_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys stored more than once, and whether each rewrite only extended the file."""
     return catalog.rewritten_objects(_objects(spark, tables_dir))
 
 
 def key_app_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current objects whose key names another application than their metadata."""
     return catalog.key_app_mismatches(_objects(spark, tables_dir))
 
 
 def ingest_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every notice validated into a key, or set aside with its reason."""
     return _ingest(_notices(spark, tables_dir))
 
 
 def json_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted key records encoded as JSON for the key topic."""
     return key_records_json(_accepted(spark, tables_dir))
 
 
 def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit entry for every accepted notice."""
     return records.audit_keys(_accepted(spark, tables_dir))
 
 
 def notice_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices per UTC day and outcome."""
     return catalog.notice_reject_summary(_ingest(_notices(spark, tables_dir)))
 
 
 def notifier_app_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per notifier id, the applications its notices name."""
     return catalog.notifier_app_map(_accepted(spark, tables_dir))
 
 
 def unannounced_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys that no accepted notice names."""
     return catalog.unannounced_objects(_objects(spark, tables_dir), _accepted(spark, tables_dir))
 
 
 def missing_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced keys the store never received."""
     return catalog.missing_objects(_accepted(spark, tables_dir), _objects(spark, tables_dir))
 
 
 def repeated_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys named by two or more accepted notices, with their landings."""
     return catalog.repeated_notices(_accepted(spark, tables_dir), _objects(spark, tables_dir))
 
 
@@ -235,6 +257,7 @@ def notice_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_announced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted notice fetches its key's version as stored at receipt."""
     fetched = fetch_announced(_accepted(spark, tables_dir), _objects(spark, tables_dir))
     return fetched.select(*FETCH_COLUMNS)
 
@@ -244,15 +267,18 @@ def _fetched_ok(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit entry for every fetched file."""
     return records.audit_files(_fetched_ok(spark, tables_dir))
 
 
 def export_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content of every fetched file after the printer's prefix."""
     return records.printed_content(_fetched_ok(spark, tables_dir))
 
 
 def notification_keys(spark: SparkSession, tables_dir: str,
                       app_id: str = DEFAULT_NOTIFIER_APP_ID) -> DataFrame:
+    """Created-object records of storage notifications as keys with an application id."""
     return _notification_keys(read_table(spark, tables_dir, BUCKET_EVENTS), app_id)
 
 
@@ -260,10 +286,12 @@ def notification_keys(spark: SparkSession, tables_dir: str,
 
 
 def json_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics records decoded from JSON, with the fault of each failing one."""
     return decode_stat_records(_stat_records(spark, tables_dir))
 
 
 def audit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit entry for every decoded statistics record."""
     return records.audit_stats(decoded_stats(_stat_records(spark, tables_dir)))
 
 

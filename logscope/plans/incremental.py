@@ -71,6 +71,8 @@ def _day(windowstart):
 
 
 class IncrementalStats:
+    """A statistics table in ``store_dir`` kept current by runs over new landings."""
+
     def __init__(self, spark: SparkSession, store_dir: str, settings: StatsSettings = STANDARD):
         self.spark = spark
         self.tables = BatchTables(spark, store_dir)

@@ -66,6 +66,8 @@ def native_window_stats(objects: DataFrame, settings: StatsSettings = STANDARD)
 
 
 class NativeWindowStream:
+    """Stored objects as a stream counted with Spark's watermark and window."""
+
     def __init__(self, spark: SparkSession, work_dir: str, settings: StatsSettings = STANDARD):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")

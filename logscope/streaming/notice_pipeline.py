@@ -74,6 +74,8 @@ def arrivals_of_fetches(fetched_ok: DataFrame, settings: StatsSettings) -> DataF
 
 
 class NoticePipeline:
+    """Notices as a stream through ingress, fetch, audit, statistics and alerts."""
+
     STAGES = ("ingress", "fetch", "audit", "stats")
 
     def __init__(self, spark: SparkSession, work_dir: str, tables_dir: str,

@@ -74,6 +74,8 @@ def compact(decoded: DataFrame, previous: DataFrame | None = None) -> DataFrame:
 
 
 class StatRecordStream:
+    """The statistics topic as a stream feeding audit, alerts and compaction."""
+
     OUTPUTS = ("audit", "alerts", "compact")
 
     def __init__(self, spark: SparkSession, work_dir: str, alerts: AlertSettings = DEFAULT_ALERTS,
