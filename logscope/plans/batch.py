@@ -3,7 +3,8 @@
 Each job takes a SparkSession and the folder holding ``<table>.parquet``
 datasets and returns a lazy DataFrame; nothing is collected. Jobs that must
 also persist their side outputs (quarantine, statistics table, outbox) have
-``write_*`` companions that take an output folder.
+``write_*`` companions that take an output folder; they never replace
+existing data there and fail if a table folder already exists.
 """
 
 from __future__ import annotations
@@ -155,8 +156,8 @@ def write_log_files(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     """
     out = out_dir.rstrip("/")
     current = O.current_objects(_objects(spark, tables_dir))
-    O.bad_key_files(current).write.mode("overwrite").parquet(f"{out}/bad_keys")
-    O.log_files(current).write.mode("overwrite").parquet(f"{out}/files")
+    O.bad_key_files(current).write.mode("errorifexists").parquet(f"{out}/bad_keys")
+    O.log_files(current).write.mode("errorifexists").parquet(f"{out}/files")
     return spark.read.parquet(f"{out}/files")
 
 
@@ -167,8 +168,8 @@ def write_log_messages(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     """
     out = out_dir.rstrip("/")
     lines = current_lines(spark, tables_dir)
-    records.invalid_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    records.log_messages(lines).write.mode("overwrite").parquet(f"{out}/messages")
+    records.invalid_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    records.log_messages(lines).write.mode("errorifexists").parquet(f"{out}/messages")
     return spark.read.parquet(f"{out}/messages")
 
 
@@ -178,8 +179,8 @@ def write_log_stats(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     Returns the statistics table as read back from ``out_dir``.
     """
     out = out_dir.rstrip("/")
-    invalid_lines(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
-    log_stats(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/statistics")
+    invalid_lines(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    log_stats(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/statistics")
     return spark.read.parquet(f"{out}/statistics")
 
 
@@ -189,7 +190,7 @@ def write_log_alerts(spark: SparkSession, tables_dir: str, out_dir: str,
     out = out_dir.rstrip("/")
     statistics = write_log_stats(spark, tables_dir, out)
     flagged = statistics.where(F.col("flagErrors") == 1)
-    outbox_rows(flagged, alerts).select(*OUTBOX_COLUMNS).write.mode("overwrite").parquet(f"{out}/outbox")
+    outbox_rows(flagged, alerts).select(*OUTBOX_COLUMNS).write.mode("errorifexists").parquet(f"{out}/outbox")
     return spark.read.parquet(f"{out}/outbox")
 
 
