@@ -115,7 +115,6 @@ def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> Data
     texts = docs.select("doc_id", whole_text().alias("_text"))
     entities = stored(
         texts.select("doc_id", "_text", F.concat(*identifiers(text).values()).alias("spans"))
-        .where(F.size("spans") > 0)
         .select("doc_id", F.explode(F.transform("spans", lambda s: F.struct(
             F.lower(s["value"]).alias("entity"), _surroundings(text, s, limits.reach).alias("context")))).alias("e"))
         .select("doc_id", "e.*").distinct())

@@ -91,8 +91,9 @@ def rule_ledger(docs: DataFrame, *keep: str) -> DataFrame:
     ).select("_row", "_text", words(text).alias("_words"))
     tokens = F.col("_words")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(f"[^{SPACES}]"))
-    measured = measured.select(
-        "_row",
+    # A generator, unlike a projection, is not copied into the filters above it,
+    # so a policy's filter reads the measurements instead of taking them again.
+    measured = measured.select("_row", F.inline(F.array(F.struct(
         F.size(tokens).cast("long").alias("n_words"),
         F.char_length(F.concat_ws("", tokens)).cast("long").alias("word_chars"),
         (F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")))
@@ -103,7 +104,7 @@ def rule_ledger(docs: DataFrame, *keep: str) -> DataFrame:
         _repeated_window_words(tokens).alias("n_repeat_words"),
         F.size(F.filter(tokens, lambda word: word.rlike(r"^\p{Lu}[\p{Lu}\p{P}]+$")))
         .cast("long").alias("n_upper_words"),
-    )
+    ))))
     n = F.col("n_words")
     failed = {
         "too_few_words": n < 50,
