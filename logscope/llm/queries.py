@@ -12,10 +12,23 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import contamination, packing, pii, quality_rules, simhash
+from logscope.llm import (
+    contamination,
+    packing,
+    pii,
+    quality_model,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    warc,
+)
+from logscope.llm import token_counts as tokens
+from logscope.llm.common import run_folder
 from logscope.sources.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -67,3 +80,37 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in shared storage and list the records read back."""
+    manifest = warc.write_archives(read_table(spark, tables_dir, "pages"), run_folder(spark))
+    return warc.read_archives(manifest).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the tokens of all documents with a new cache, and flag those over 512."""
+    counts = tokens.count_tokens(read_table(spark, tables_dir, "documents"),
+                                 tokenizer_definition(COUNTING_TOKENIZER), run_folder(spark))
+    return counts.select("*", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a model fitted to four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labelled = docs.join(read_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id").where(~held_out)
+    scores = quality_model.score(docs, quality_model.fit(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def sized_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign all documents to shards of at most 64 MiB of text."""
+    return sharding.assign_shards(read_table(spark, tables_dir, "documents"), 64 << 20)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove the 50-word passages that an earlier document holds from all documents."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), with_text=False).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256")
