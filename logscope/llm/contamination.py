@@ -31,48 +31,51 @@ def _lower(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct window ``phrase`` with its length ``n`` and the ``items`` that hold it."""
+    """Each distinct window ``phrase`` with an id, its length ``n`` and the ``items`` that hold it."""
     tokens = F.col("tokens")
     items = benchmark.select(F.col("item_id").cast("string").alias("item"),
                              _words(_lower(whole_text())).alias("tokens")).where(F.size(tokens) > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - window_words + 1, F.lit(1)))
-    return (items.select("item", F.explode(F.transform(
-                starts, lambda s: F.slice(tokens, s, F.lit(window_words)))).alias("phrase"))
-            .groupBy("phrase").agg(F.collect_set("item").alias("items"))
-            .select("phrase", F.size("phrase").alias("n"), "items"))
+    windows = (items.select("item", F.explode(F.transform(
+                   starts, lambda s: F.slice(tokens, s, F.lit(window_words)))).alias("phrase"))
+               .groupBy("phrase").agg(F.collect_set("item").alias("items")))
+    return stored(windows.select(F.monotonically_increasing_id().alias("window"), "phrase",
+                                 F.size("phrase").alias("n"), "items"))
 
 
-def posting_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Stored postings ``(term, doc_id, position)`` of the given terms in all documents."""
+def posting_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Stored postings ``(term, doc_id, position)`` in all documents.
+
+    ``vocabulary`` numbers the words to index: ``(word, term)``.
+    """
     tokens = docs.select("doc_id", F.posexplode(_words(whole_text())).alias("position", "word"))
-    return stored(tokens.select(_lower(F.col("word")).alias("term"), "doc_id", "position")
-                  .join(terms, "term"))
+    return stored(tokens.select(_lower(F.col("word")).alias("word"), "doc_id", "position")
+                  .join(vocabulary, "word").select("term", "doc_id", "position"))
 
 
-def _meeting_points(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
-    """``(doc_id, start, phrase, n, items)`` where a window's two rarest terms meet."""
+def _meeting_points(index: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
+    """``(doc_id, start, window)`` where a window's two rarest terms meet.
+
+    ``terms`` lists the windows' terms: ``(window, n, offset, term)``.
+    """
     counts = index.groupBy("term").count()
-    terms = windows.select("*", F.posexplode("phrase").alias("offset", "term"))
     rarest = F.array_sort(F.collect_list(F.struct("count", "offset", "term")))
     # A window with a term that no document has is dropped: it can't occur.
-    anchored = stored(
-        terms.join(counts, "term").groupBy("phrase", "n").agg(rarest.alias("r"), F.first("items").alias("items"))
-        .where(F.size("r") == F.col("n"))
-        .select("phrase", "n", "items", F.get("r", F.lit(0)).alias("first"),
-                F.coalesce(F.get("r", F.lit(1)), F.get("r", F.lit(0))).alias("second")))
-    by_first = index.join(anchored.select("phrase", "n", "items", "second", F.col("first.term").alias("term"),
-                                          F.col("first.offset").alias("offset")), "term")
-    starts = by_first.select(
-        "doc_id", "phrase", "n", "items", (F.col("position") - F.col("offset")).alias("start"),
-        F.col("second.term").alias("term"), F.col("second.offset").alias("offset"),
+    anchors = stored(
+        terms.join(counts, "term").groupBy("window", "n").agg(rarest.alias("r")).where(F.size("r") == F.col("n"))
+        .select("window", F.get("r", F.lit(0)).alias("a"), F.coalesce(F.get("r", F.lit(1)), F.get("r", F.lit(0))).alias("b"))
+        .select("window", F.col("a.term").alias("term"), F.col("a.offset").alias("offset"),
+                F.col("b.term").alias("second"), F.col("b.offset").alias("second_offset")))
+    starts = index.join(anchors, "term").select(
+        "doc_id", "window", (F.col("position") - F.col("offset")).alias("start"), "second", "second_offset",
     ).where("start >= 0")
-    expected = starts.select("*", F.explode(F.sequence(
-        F.col("start") + F.col("offset") - slop, F.col("start") + F.col("offset") + slop)).alias("at"))
-    others = index.join(anchored.select(F.col("second.term").alias("term")).distinct(), "term", "left_semi").select(
-        F.col("doc_id").alias("other_doc"), F.col("term").alias("other_term"), F.col("position").alias("other_at"))
-    return (expected.join(others, F.col("doc_id").eqNullSafe(F.col("other_doc"))
-                          & (F.col("term") == F.col("other_term")) & (F.col("at") == F.col("other_at")))
-            .select("doc_id", "start", F.concat_ws(" ", "phrase").alias("phrase"), "n", "items").distinct())
+    place = F.col("start") + F.col("second_offset")
+    expected = starts.select("doc_id", "window", "start", F.col("second").alias("term"),
+                             F.explode(F.sequence(place - slop, place + slop)).alias("position"))
+    others = index.join(anchors.select(F.col("second").alias("term")).distinct(), "term", "left_semi").toDF(
+        "_term", "_doc", "_position")
+    return expected.join(others, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("term") == F.col("_term"))
+                         & (F.col("position") == F.col("_position"))).select("doc_id", "start", "window").distinct()
 
 
 def _covered(spans: Column) -> Column:
@@ -99,10 +102,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     text, so rows may repeat and ids may repeat or be null. Columns in ``keep``
     pass through; others are ignored.
     """
-    windows = stored(benchmark_windows(benchmark, window_words))
-    vocabulary = stored(windows.select(F.explode("phrase").alias("term")).distinct())
-    points = _meeting_points(posting_index(docs, vocabulary), windows, slop)
-    matches = stored(points.groupBy(F.col("doc_id").alias("_doc")).agg(
+    windows = benchmark_windows(benchmark, window_words)
+    terms = windows.select("window", "n", F.posexplode("phrase").alias("offset", "word"))
+    vocabulary = stored(terms.select("word").distinct().select("word", F.monotonically_increasing_id().alias("term")))
+    points = _meeting_points(posting_index(docs, vocabulary), terms.join(vocabulary, "word"), slop)
+    phrases = windows.select("window", F.concat_ws(" ", "phrase").alias("phrase"), "n", "items")
+    matches = stored(points.join(phrases, "window").groupBy(F.col("doc_id").alias("_doc")).agg(
         F.array_sort(F.collect_list(F.struct("start", "n", "phrase", "items"))).alias("_points")))
     rows = docs.select("doc_id", *keep, _words(whole_text()).alias("_tokens"))
     tokens = F.col("_tokens")
