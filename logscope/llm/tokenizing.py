@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 
 from tokenizers import Tokenizer
 
-#: Pieces kept per generation; with two generations a worker stays under about 300 MB.
-CACHED_PIECES = 500_000
+#: Pieces kept per generation; two generations take up to about 120 MB of a worker.
+CACHED_PIECES = 250_000
 #: Characters cut into pieces at a time, so that very long texts don't add up.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 _BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
 
@@ -55,7 +56,7 @@ class PieceEncoder:
             else:
                 self._new[piece] = ids
         for piece, found in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self._new[piece] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            self._new[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
