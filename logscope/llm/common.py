@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.streaming.storage import checkpoint_root
+
 #: ASCII white space, as a Java character class body: space and TAB to CR.
 SPACES = r"\x20\x09-\x0D"
 
@@ -33,10 +35,7 @@ def words(text: Column) -> Column:
 
 def run_folder(spark: SparkSession) -> str:
     """A new folder in the cluster's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
 
 
 def stored(table: DataFrame) -> DataFrame:
