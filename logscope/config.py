@@ -53,7 +53,7 @@ class AlertSettings:
     """Where alert e-mails come from and go to."""
 
     address: str = "log-alerts@example.com"
-    subject: str = "Log Processor Alert"
+    subject: str = "Warnings and errors above the threshold"
     charset: str = "UTF-8"
     body_template: str = ALERT_BODY_TEMPLATE
 

@@ -18,8 +18,14 @@ _INTEGER_TOKEN = r"^-?[0-9]+\z"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of ``text``, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``, or null when it is not exactly one JSON value.
+
+    ``try_parse_json`` stops after the first value. Text after it breaks at least
+    one of the two enclosing forms, whose closing brackets differ.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

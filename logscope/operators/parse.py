@@ -26,24 +26,10 @@ PARSED_COLUMNS = (
 )
 
 
-def spread(objects: DataFrame) -> DataFrame:
-    """Spread objects over the cluster when the scan gave too few partitions.
-
-    A store of many files is read in many splits and is left alone; a table
-    held in a few large row groups would otherwise be parsed by a few tasks.
-    """
-    if objects.isStreaming:
-        return objects
-    parallelism = objects.sparkSession.sparkContext.defaultParallelism
-    if objects.rdd.getNumPartitions() < parallelism:
-        return objects.repartition(parallelism)
-    return objects
-
-
 def parse_lines(objects: DataFrame) -> DataFrame:
     """One row per line: the columns of ``PARSED_COLUMNS`` plus ``landed_at``."""
     # Key fields are computed once per object, before the lines are exploded.
-    keyed = spread(objects.select("object_key", "landed_at", "content")).select(
+    keyed = objects.select(
         "object_key", "landed_at", "content",
         app_from_key(F.col("object_key")).alias("app"),
         log_date_from_key(F.col("object_key")).alias("log_date"),
@@ -84,7 +70,7 @@ def compat_lines(objects: DataFrame) -> DataFrame:
     time), ``level`` is token 2 and ``message`` token 5 (null when absent).
     Pieces equal to the header marker are already removed.
     """
-    keyed = spread(objects.select("object_key", "landed_at", "content")).select(
+    keyed = objects.select(
         "object_key", "landed_at", "content", app_from_key(F.col("object_key")).alias("app"))
     pieces = keyed.select(
         "object_key", "landed_at", "app",

@@ -39,7 +39,6 @@ from logscope.streaming.storage import BatchTables, latest_per_key, new_work_dir
 RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("cutoff", T.TimestampType()),
-    T.StructField("stats_run", T.LongType()),  # last run that changed the table
 ])
 CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -51,6 +50,11 @@ CONTRIBUTION_SCHEMA = T.StructType([
 ])
 CONTRIBUTIONS_BY_DAY = T.StructType(list(CONTRIBUTION_SCHEMA.fields)
                                     + [T.StructField("key_day", T.DateType())])
+VERSIONS_BY_DAY = T.StructType([
+    T.StructField("object_key", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("key_day", T.DateType()),
+])
 STATS_BY_DAY = T.StructType([
     T.StructField("app", T.StringType()),
     T.StructField("windowstart", T.LongType()),
@@ -78,15 +82,14 @@ class IncrementalStats:
         self.tables = BatchTables(spark, store_dir)
         self.settings = settings
 
-    def _runs(self) -> list:
-        return self.tables.read("runs", RUNS_SCHEMA).orderBy("run_id").collect()
+    def _last_run(self):
+        return self.tables.read("runs", RUNS_SCHEMA).orderBy(F.desc("run_id")).first()
 
     def run(self, log_objects: DataFrame, cutoff: dt.datetime) -> int:
         """Merge the objects landed after the last cutoff and up to ``cutoff``."""
-        runs = self._runs()
-        run_id = runs[-1].run_id + 1 if runs else 0
-        previous_cutoff = runs[-1].cutoff if runs else None
-        stats_run = runs[-1].stats_run if runs else None
+        last = self._last_run()
+        run_id = last.run_id + 1 if last else 0
+        previous_cutoff = last.cutoff if last else None
 
         window = F.col("landed_at") <= F.lit(cutoff)
         if previous_cutoff is not None:
@@ -94,8 +97,7 @@ class IncrementalStats:
         new = log_objects.where(window)
         if new.select("landed_at").limit(1).count() > 0:
             self._merge(new, run_id)
-            stats_run = run_id
-        record = self.spark.createDataFrame([(run_id, cutoff, stats_run)], RUNS_SCHEMA)
+        record = self.spark.createDataFrame([(run_id, cutoff)], RUNS_SCHEMA)
         self.tables.write("runs", record.coalesce(1), run_id)
         return run_id
 
@@ -107,14 +109,22 @@ class IncrementalStats:
         self.tables.write("contributions", added.select(*CONTRIBUTION_SCHEMA.fieldNames())
                           .withColumn("key_day", key_day), run_id, partition_by=("key_day",))
 
+        # A version without event lines contributes nothing but still replaces the
+        # one before it, so every version taken is recorded.
+        self.tables.write("versions", versions.select("object_key", "landed_at").withColumn("key_day", key_day),
+                          run_id, partition_by=("key_day",))
+
         # Earlier contributions of the rewritten keys, read from the day
         # partitions those keys name (all versions of a key share its day).
         touched = versions.select("object_key")
         key_days = [r[0] for r in touched.select(key_day).where(key_day.isNotNull()).distinct().collect()]
-        history = (self.tables.read("contributions", CONTRIBUTIONS_BY_DAY, before=run_id)
-                   .where(F.col("key_day").isNull() | F.col("key_day").isin(key_days)))
-        old = history.join(touched, "object_key", "left_semi").drop("key_day")
-        latest = old.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
+
+        def earlier(table: str, schema: T.StructType) -> DataFrame:
+            rows = self.tables.read(table, schema, before=run_id)
+            days = F.col("key_day").isNull() | F.col("key_day").isin(key_days)
+            return rows.where(days).join(touched, "object_key", "left_semi").drop("key_day")
+        old = earlier("contributions", CONTRIBUTIONS_BY_DAY)
+        latest = earlier("versions", VERSIONS_BY_DAY).groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
         retracted = old.join(latest, ["object_key", "landed_at"], "left_semi")
 
         added_back = self.tables.read_batch("contributions", CONTRIBUTIONS_BY_DAY, run_id)

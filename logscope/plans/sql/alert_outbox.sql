@@ -34,6 +34,6 @@ flagged AS (
 SELECT sha256(CAST(json_object('app', app, 'start', windowstart, 'end', windowend) AS VARCHAR)) AS alert_id,
        app, windowstart, windowend, numLogs, numErrors,
        'log-alerts@example.com' AS sender, 'log-alerts@example.com' AS recipient,
-       'Log Processor Alert' AS subject, 'UTF-8' AS charset,
+       'Warnings and errors above the threshold' AS subject, 'UTF-8' AS charset,
        printf('<h3>For your notice!</h3>' || chr(10) || '<p>There are %d errors from %d log messages in your application - %s; between %d and %d</p>' || chr(10) || chr(10) || '<p>This is an automated email. Please do not reply.</p>', numErrors, numLogs, replace(replace(replace(app, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), windowstart, windowend) AS body
 FROM flagged

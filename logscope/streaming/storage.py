@@ -13,6 +13,8 @@ cluster names shared, durable storage.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,17 @@ from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session that runs in one process may leave it unset and gets a temporary
+    folder; on a cluster that is an error.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logscope-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -78,15 +87,6 @@ class BatchTables:
         df = self.spark.read.schema(with_batch).parquet(self.path(table))
         return df if before is None else df.where(F.col("batch_id") < before)
 
-    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
-        """The folder of the last batch that wrote a table (for whole-table state)."""
-        if not path_exists(self.spark, self.path(table)):
-            return self._empty(schema)
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        df = self.spark.read.schema(with_batch).parquet(self.path(table))
-        last = df.select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
-        return self.read_batch(table, schema, -1 if last is None else last)
-
     def read_batch(self, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
         folder = f"{self.path(table)}/batch_id={int(batch_id)}"
         if batch_id < 0 or not path_exists(self.spark, folder):

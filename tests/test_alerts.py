@@ -18,14 +18,14 @@ KEY = "logs/shop.2026-05-04.1200.w0.log"
 
 
 def test_one_flagged_record_gives_one_alert_with_the_flag_trusted(spark):
-    record = {"app": "test app", "windowstart": 1231, "windowend": 1234,
-              "numLogs": 5, "numErrors": 10, "flagErrors": 1}
+    record = {"app": "parcel desk", "windowstart": 600, "windowend": 630,
+              "numLogs": 7, "numErrors": 12, "flagErrors": 1}
     df = spark.createDataFrame([(0, 0, AT, json.dumps(record))],
                                "topic_partition int, topic_offset long, published_at timestamp, value string")
     flagged = decoded_stats(df).where("flagErrors = 1")
     rows = outbox_rows(flagged, AlertSettings(body_template="%d of %d in %s from %d to %d")).collect()
     assert len(rows) == 1
-    assert rows[0].body == "10 of 5 in test app from 1231 to 1234"
+    assert rows[0].body == "12 of 7 in parcel desk from 600 to 630"
     assert rows[0].sender == rows[0].recipient and rows[0].charset == "UTF-8"
 
 

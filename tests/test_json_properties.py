@@ -122,3 +122,13 @@ def test_statistics_record_decoding_agrees_with_python_json(spark, values):
         if got[i].error is None:
             parsed = json.loads(v)
             assert tuple(getattr(got[i], f) for f in FIELDS) == tuple(parsed[f] for f in FIELDS)
+
+
+def test_text_after_the_value_is_not_json(spark):
+    # Made up for the test: one good body and bodies with something after the object.
+    good = '{"appId": "00000000-0000-0000-0000-000000000001", "key": "logs/a.log"}'
+    bodies = [good, " " + good + "\n", good + " more", good + "}", good + "]", good + good, good + "," + good, ""]
+    notices = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)],
+                                    "notice_id long, received_at timestamp, body string")
+    errors = [r.error for r in ingest_notices(notices).orderBy("notice_id").collect()]
+    assert errors == [None, None] + ["bad_json"] * 6

@@ -20,7 +20,7 @@ AT = dt.datetime(2026, 5, 4, 12, 0, tzinfo=dt.timezone.utc)
 
 def test_app_and_day_from_key(spark):
     keys = {
-        "logs/new_log.log": ("new_log", None),
+        "logs/parcels.log": ("parcels", None),
         "logs/app0.2024-01-01.log": ("app0", dt.date(2024, 1, 1)),
         "logs/a/b.log": ("a", None),
         "/logs/a.log": ("logs", None),
