@@ -95,23 +95,28 @@ def _calibrate(sizes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return centre, scale, weights
 
 
-def fit(labelled: DataFrame, limits: SampleLimits = SampleLimits()) -> QualityModel:
-    """Fit to rows ``(doc_id, text, quality)``, where 1 marks good text and 0 bad text.
+def fit(docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits()) -> QualityModel:
+    """Fit to documents whose ``labels`` row ``(doc_id, quality)`` says 1 for good text or 0 for bad.
 
-    The samples are the rows whose ids have the smallest hashes, so a fit can be
-    repeated. Rows without a label are ignored and null texts are empty. With
-    no usable label every score is 0.5.
+    The samples are the labels whose ids have the smallest hashes, so a fit can be
+    repeated; they are chosen before any text is read. Labels other than 0 and 1
+    and labels without a document are ignored, and null texts are empty. With no
+    usable label every score is 0.5.
     """
-    rows = labelled.where("quality in (0, 1)").select(
-        "quality", whole_text().alias("text"), F.xxhash64("doc_id").alias("_order"))
+    marks = labels.where("quality in (0, 1) and doc_id is not null").select(
+        "doc_id", "quality", F.xxhash64("doc_id").alias("_order"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+
+    def sampled(chosen: DataFrame, count: int) -> DataFrame:
+        # At most count short rows, so that the texts need not move to be joined.
+        return texts.join(F.broadcast(chosen.orderBy("_order", "quality").limit(count)), "doc_id")
     dictionaries = {}
     for quality in (0, 1):
-        sample = (rows.where((F.col("quality") == quality) & (F.octet_length("text") <= limits.text_bytes)
-                             & (F.col("_order") % 2 == 0))
-                  .orderBy("_order", "text").limit(limits.texts).collect())
-        dictionaries[quality] = _dictionary([row["text"] for row in sample], limits.dictionary_bytes)
+        sample = (sampled(marks.where((F.col("quality") == quality) & (F.col("_order") % 2 == 0)), limits.texts)
+                  .where(F.octet_length("text") <= limits.text_bytes).select("_order", "text").collect())
+        dictionaries[quality] = _dictionary([text for _, text in sorted(sample)], limits.dictionary_bytes)
     good, bad = dictionaries[1], dictionaries[0]
-    others = rows.where(F.col("_order") % 2 != 0).orderBy("_order", "text").limit(limits.calibrated)
+    others = sampled(marks.where(F.col("_order") % 2 != 0), limits.calibrated)
     measured = others.select("quality", sizes(F.col("text"), good, bad).alias("sizes")).collect()
     if not measured:
         return QualityModel(good, bad, np.zeros(5), np.ones(5), np.zeros(21))

@@ -100,8 +100,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a model fitted to four fifths of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.join(read_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id").where(~held_out)
-    scores = quality_model.score(docs, quality_model.fit(labelled))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scores = quality_model.score(docs, quality_model.fit(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

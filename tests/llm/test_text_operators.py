@@ -107,9 +107,9 @@ def test_quality_model_separates_held_out_text(spark, odd_docs):
     good = [(i, f"the {i} cats sat on a warm mat and slept for {i * 7} hours before they went home", 1) for i in range(300)]
     bad = [(i, f"$$$ {i} ### buy now %%% {i * 3} *** click *** here &&& win", 0) for i in range(300, 600)]
     labelled = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
-    model = quality_model.fit(labelled.where("doc_id % 5 != 0"))
+    model = quality_model.fit(labelled, labelled.where("doc_id % 5 != 0"))
     held = quality_model.score(labelled.where("doc_id % 5 = 0"), model).join(labelled, "doc_id").collect()
     assert sum((r.score >= 0.5) == r.quality for r in held) >= 0.95 * len(held)
     assert all(0 <= r.score <= 1 for r in quality_model.score(odd_docs, model).collect())
-    unlabelled = quality_model.fit(labelled.limit(0))
+    unlabelled = quality_model.fit(labelled, labelled.limit(0))
     assert {r.score for r in quality_model.score(odd_docs, unlabelled).collect()} == {0.5}
