@@ -109,9 +109,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     phrases = windows.select("window", F.concat_ws(" ", "phrase").alias("phrase"), "n", "items")
     matches = stored(points.join(phrases, "window").groupBy(F.col("doc_id").alias("_doc")).agg(
         F.array_sort(F.collect_list(F.struct("start", "n", "phrase", "items"))).alias("_points")))
-    rows = docs.select("doc_id", *keep, _words(whole_text()).alias("_tokens"))
+    # Texts meet their matches in one sorted join at every size. They are cut into
+    # words after it, as word arrays are several times larger; the generator keeps
+    # filters on the result from cutting them again.
+    rows = docs.select("doc_id", "text", *[column for column in keep if column != "text"])
+    joined = rows.join(matches.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+        "doc_id", *keep, "_points", F.explode(F.array(_words(whole_text()))).alias("_tokens"))
     tokens = F.col("_tokens")
-    joined = rows.join(matches, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     exact = F.filter(F.col("_points"), lambda p: _lower(
         F.concat_ws(" ", F.slice(tokens, p.start + 1, p.n))) == p.phrase)
     empty = F.array().cast("array<string>")
@@ -131,6 +135,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The input rows, unchanged, that hold no benchmark window."""
-    row = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_input"))
-    found = find_contamination(row, benchmark, window_words, keep=("_input",))
-    return found.where("n_hit = 0").select("_input.*")
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    row = docs.select("doc_id", "text", F.struct(*[c for c, name in zip(names, docs.columns) if name != "text"]).alias("_input"))
+    found = find_contamination(row, benchmark, window_words, keep=("_input", "text"))
+    return found.where("n_hit = 0").select("_input.*", "text").select(*names)
