@@ -52,7 +52,7 @@ def rewritten_objects(log_objects: DataFrame) -> DataFrame:
                                  version_time="landed_at", out="previous")
     stored = distinct_versions(
         log_objects.select("object_key", "landed_at", "size_bytes", "content")
-        .join(multi, "object_key", "left_semi"))
+        .join(versions, ["object_key", "landed_at"], "left_semi"))
     current = stored.select("object_key", "landed_at", "size_bytes", "content")
     earlier = stored.select("object_key", F.col("landed_at").alias("previous"),
                             F.col("content").alias("previous_content"))

@@ -25,14 +25,14 @@ def ingest_notices(notices: DataFrame) -> DataFrame:
     v = F.col("_v")
     app_id = J.string_value(v, "appId")
     error = (
-        F.when(~J.is_object(body, v) | body.isNull(), F.lit("bad_json"))
+        F.when(v.isNull(), F.lit("bad_json"))
         .when(J.is_absent_or_null(v, "appId") | J.is_absent_or_null(v, "key"), F.lit("missing_field"))
         .when(~J.is_string(v, "appId") | ~F.coalesce(app_id.rlike(UUID_PATTERN), F.lit(False)),
               F.lit(NOT_UUID))
         .when(~J.is_string(v, "key"), F.lit("bad_type"))
     )
     checked = (notices.select("notice_id", "received_at", "body")
-               .withColumn("_v", J.parse(body))
+               .withColumn("_v", J.parse(body, "appId", "key"))
                .withColumn("error", error))
     ok = F.col("error").isNull()
     return checked.select(

@@ -16,9 +16,12 @@ Two strategies keep the file content off the shuffle where possible:
   pre-aggregates divided by its copy count, so only small aggregates are
   shuffled.
 - ``current_objects`` and ``first_objects`` return whole rows for jobs that
-  emit lines or content. They rank rows per key with ``row_number``, which
-  Spark plans as a map-side group limit before the shuffle, so each task
-  sends at most one row per key even when a key has many copies.
+  emit lines or content. The keys stored more than once are listed from
+  ``object_key`` and ``landed_at`` alone. Rows of all other keys pass an
+  anti-join with that short list; Spark broadcasts it while it is small, and
+  their content then stays where it was read. Only the chosen version's
+  copies are ranked. Where the list outgrows a broadcast, store the table
+  bucketed by ``object_key``.
 """
 
 from __future__ import annotations
@@ -54,20 +57,27 @@ def first_versions(log_objects: DataFrame) -> DataFrame:
     return _chosen_versions(log_objects, latest=False)
 
 
-def _one_row_per_key(log_objects: DataFrame, order) -> DataFrame:
-    w = Window.partitionBy("object_key").orderBy(order)
-    return (log_objects.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+def _one_row_per_key(log_objects: DataFrame, latest: bool) -> DataFrame:
+    pick = F.max if latest else F.min
+    repeated = (object_versions(log_objects).groupBy("object_key")
+                .agg(pick("landed_at").alias("landed_at"), F.sum("copies").alias("rows"))
+                .where("rows > 1").select("object_key", "landed_at"))
+    once = log_objects.join(repeated.select("object_key"), "object_key", "left_anti")
+    w = Window.partitionBy("object_key").orderBy("landed_at")
+    chosen = (log_objects.join(repeated, ["object_key", "landed_at"], "left_semi")
+              .withColumn("_rank", F.row_number().over(w))
+              .where(F.col("_rank") == 1).drop("_rank"))
+    return once.unionByName(chosen)
 
 
 def current_objects(log_objects: DataFrame) -> DataFrame:
     """Whole rows of each key's latest version, copies counted once."""
-    return _one_row_per_key(log_objects, F.col("landed_at").desc())
+    return _one_row_per_key(log_objects, latest=True)
 
 
 def first_objects(log_objects: DataFrame) -> DataFrame:
     """Whole rows of each key's first landing, copies counted once."""
-    return _one_row_per_key(log_objects, F.col("landed_at").asc())
+    return _one_row_per_key(log_objects, latest=False)
 
 
 def distinct_versions(log_objects: DataFrame) -> DataFrame:

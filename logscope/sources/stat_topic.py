@@ -10,12 +10,10 @@ Otherwise the fields are null and ``error`` names the first fault:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions import json_codec as J
+from logscope.functions.json_codec import decode_records
 
 STAT_FIELDS = ("app", "windowstart", "windowend", "numLogs", "numErrors", "flagErrors")
 COUNT_FIELDS = STAT_FIELDS[1:]
@@ -23,23 +21,10 @@ COUNT_FIELDS = STAT_FIELDS[1:]
 
 def decode_stat_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``topic_partition, topic_offset, <six fields>, error`` per record."""
-    value = F.col("value")
-    v = F.col("_v")
-    any_missing = reduce(lambda a, b: a | b, [J.is_absent_or_null(v, f) for f in STAT_FIELDS])
-    all_typed = reduce(lambda a, b: a & b,
-                       [J.is_string(v, "app")] + [J.is_bigint(value, v, f) for f in COUNT_FIELDS])
-    error = (F.when(value.isNull(), F.lit("tombstone"))
-             .when(~J.is_object(value, v), F.lit("bad_json"))
-             .when(any_missing, F.lit("missing_field"))
-             .when(~all_typed, F.lit("bad_type")))
-    checked = (records.select("topic_partition", "topic_offset", *keep, "value")
-               .withColumn("_v", J.parse(value))
-               .withColumn("error", error))
-    ok = F.col("error").isNull()
-    fields = [F.when(ok, J.string_value(v, "app")).alias("app")] + [
-        F.when(ok, J.bigint_value(v, f)).alias(f) for f in COUNT_FIELDS
-    ]
-    return checked.select("topic_partition", "topic_offset", *keep, *fields, "error")
+    decoded = decode_records(records, ("app",), COUNT_FIELDS,
+                             keep=("topic_partition", "topic_offset", *keep, "value"))
+    error = F.when(F.col("value").isNull(), F.lit("tombstone")).otherwise(F.col("error"))
+    return decoded.withColumn("error", error).drop("value")
 
 
 def decoded_stats(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
