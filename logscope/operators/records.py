@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.config import FILE_AUDIT, KEY_AUDIT, PRINT_PREFIX, STAT_AUDIT
+from logscope.functions.json_codec import decode_records
 from logscope.functions.lines import REJECTED_KINDS
 from logscope.sources.stat_topic import STAT_FIELDS
 
@@ -31,6 +32,17 @@ def file_records_json(files: DataFrame) -> DataFrame:
     return files.select("object_key", file_json(F.col("app"), F.col("content")).alias("json"))
 
 
+def decode_files(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep, app, content, error`` of file records given as JSON text in ``value``."""
+    return decode_records(topic, ("app", "content"), keep=keep)
+
+
+def decode_messages(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep, timestamp, logType, message, error`` of message records given as JSON text in ``value``."""
+    return decode_records(topic, ("logType", "message"), ("timestamp",), keep).select(
+        *keep, "timestamp", "logType", "message", "error")
+
+
 def log_messages(lines: DataFrame) -> DataFrame:
     """Message records of event lines: ``timestamp, logType, message``."""
     return (lines.where(F.col("kind") == "event")

@@ -108,6 +108,49 @@ def top_error_messages(log_objects: DataFrame, top: int = 10,
             .select("app", F.col("rank").cast("int").alias("rank"), "message", "lines"))
 
 
+def error_patterns(log_objects: DataFrame, levels: tuple[str, ...] = ("WARN", "ERROR")) -> DataFrame:
+    """Warning and error messages grouped by what stays when numbers and identifiers change.
+
+    In a pattern every run of ASCII letters and digits that holds a digit is one ``#``.
+    """
+    problems = _all_versions(log_objects).where(
+        (F.col("kind") == "event") & F.col("level").isin(*levels))
+    span = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    per_version = (problems.groupBy(*VERSION_KEYS, "app", "level", "message")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.min("event_time").alias("first_seen"),
+                        F.max("event_time").alias("last_seen")))
+    current = keep_versions(per_version, current_versions(log_objects), ("lines",))
+    messages = current.groupBy("app", "level", "message").agg(F.sum("lines").alias("lines"), *span)
+    pattern = F.regexp_replace("message", r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+    return (messages.groupBy("app", "level", pattern.alias("pattern"))
+            .agg(F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("messages"), *span))
+
+
+def upload_gaps(log_objects: DataFrame, max_gap_seconds: int = 240) -> DataFrame:
+    """Stretches of more than ``max_gap_seconds`` in which an application landed no file.
+
+    An application silent until the table's latest landing has an ``ongoing`` gap.
+    Landings are compared within each hour, and only each hour's first and last
+    ones across hours, so that a busy application isn't sorted in one task.
+    """
+    landings = (log_objects.select(app_from_key(F.col("object_key")).alias("app"), "landed_at")
+                .where("app is not null").distinct()
+                .withColumn("hour", truncate_to_hour(F.col("landed_at"))))
+    within = landings.select(
+        "app", F.col("landed_at").alias("silent_from"),
+        F.lead("landed_at").over(Window.partitionBy("app", "hour").orderBy("landed_at")).alias("silent_until"),
+        F.lit(False).alias("ongoing")).where("silent_until is not null")
+    following = F.lead("first").over(Window.partitionBy("app").orderBy("hour"))
+    latest = log_objects.agg(F.max("landed_at")).scalar()
+    between = (landings.groupBy("app", "hour")
+               .agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("silent_from"))
+               .withColumn("next", following)
+               .select("app", "silent_from", F.coalesce("next", latest).alias("silent_until"),
+                       F.col("next").isNull().alias("ongoing")))
+    gap = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return within.unionByName(between).where(gap > max_gap_seconds * 1_000_000)
+
+
 def file_line_census(log_objects: DataFrame, settings: StatsSettings = STANDARD) -> DataFrame:
     """Per current object: lines of each kind, problem lines and event span."""
     lines = _all_versions(log_objects)

@@ -103,6 +103,16 @@ def top_error_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_error_messages(_objects(spark, tables_dir))
 
 
+def error_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning and error messages that differ only in numbers and identifiers, grouped."""
+    return reports.error_patterns(_objects(spark, tables_dir))
+
+
+def upload_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of over four minutes in which an application landed no file."""
+    return reports.upload_gaps(_objects(spark, tables_dir))
+
+
 def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application, seconds from a file's last event line to its landing."""
     return reports.landing_lag_quantiles(_objects(spark, tables_dir))
