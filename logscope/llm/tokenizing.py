@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 
-from tokenizers import Tokenizer
+import numpy as np
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Pieces kept per generation; two generations take up to about 120 MB of a worker.
 CACHED_PIECES = 250_000
 #: Characters cut into pieces at a time, so that very long texts don't add up.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 2_000_000
 
 _BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
+#: Western letters, then ASCII punctuation but for the apostrophe, which can begin a contraction.
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:-@\[-`{-~]*")
+_BEFORE_PUNCTUATION = re.compile(r"(?<=[a-zß-öø-ÿ])(?=[!-/:-@\[-`{-~])")
 
 
 class PieceEncoder:
@@ -23,7 +28,8 @@ class PieceEncoder:
     Both supported families treat text left and right of a lone space
     separately, so ids can be looked up piece by piece:
 
-    - ``drops_spaces``: the tokenizer discards white space; texts are cut at it.
+    - ``drops_spaces``: the tokenizer lower-cases, discards white space and
+      parts letters from punctuation; texts are cut at white space.
     - otherwise a space belongs to the word after it; texts are cut before
       spaces, and a text with a space beside other white space is encoded whole.
     """
@@ -35,6 +41,16 @@ class PieceEncoder:
         self._drops_spaces = drops_spaces
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self._ends_word = None
+        if drops_spaces and suffix:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            # The same model for words that are already lower-case and set apart by spaces.
+            self._of_words = Tokenizer(self._tokenizer.model)
+            self._of_words.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
 
     def _pieces(self, text: str) -> Sequence[str]:
         if self._drops_spaces:
@@ -44,18 +60,32 @@ class PieceEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + piece for piece in rest]]
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        missing = set(pieces) - self._new.keys()
+    def _encode_plain(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of those pieces that are one word and punctuation, found in one call."""
+        plain = list(filter(_PLAIN.fullmatch, pieces)) if self._ends_word is not None else []
+        if not plain:
+            return {}
+        words = _BEFORE_PUNCTUATION.sub(" ", " ".join(plain).lower())
+        ids = np.array(self._of_words.encode(words, add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        last = np.cumsum(2 - np.fromiter(map(str.isalpha, plain), dtype=np.int64)) - 1
+        if len(ends) != last[-1] + 1:  # a vocabulary without some word endings
+            return {}
+        content, stops = ids.tobytes(), (4 * ends[last]).tolist()
+        return {piece: content[start:stop] for piece, start, stop in zip(plain, [0, *stops], stops)}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Put the ids of all these pieces into the new generation."""
+        missing = pieces.difference(self._new)
         if len(self._new) + len(missing) > CACHED_PIECES:
             self._old, self._new = self._new, {}
-        unknown = []
-        for piece in missing:
-            ids = self._old.get(piece)
-            if ids is None:
-                unknown.append(piece)
-            else:
-                self._new[piece] = ids
-        for piece, found in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            missing = pieces
+        unknown = missing.difference(self._old)
+        self._new.update((piece, self._old[piece]) for piece in missing - unknown)
+        encoded = self._encode_plain(unknown)
+        self._new.update(encoded)
+        others = list(unknown.difference(encoded))
+        for piece, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self._new[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -71,10 +101,9 @@ class PieceEncoder:
         yield from self._finish(block)
 
     def _finish(self, block: list[Sequence[str]]) -> Iterator[bytes]:
-        pieces = {piece for text in block for piece in text}
-        self._learn(pieces)
-        for text in block:  # a piece is in the old generation if a new one has just begun
-            yield b"".join([self._new.get(p) or self._old.get(p, b"") for p in text])
+        self._learn(set().union(*block))
+        for text in block:
+            yield b"".join(map(self._new.__getitem__, text))
 
 
 _encoders: dict[tuple[str, bool], PieceEncoder] = {}
