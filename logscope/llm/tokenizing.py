@@ -66,7 +66,8 @@ class PieceEncoder:
         if not plain:
             return {}
         words = _BEFORE_PUNCTUATION.sub(" ", " ".join(plain).lower())
-        ids = np.array(self._of_words.encode(words, add_special_tokens=False).ids, dtype="<u4")
+        [found] = self._of_words.encode_batch_fast([words], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         last = np.cumsum(2 - np.fromiter(map(str.isalpha, plain), dtype=np.int64)) - 1
         if len(ends) != last[-1] + 1:  # a vocabulary without some word endings
