@@ -37,8 +37,8 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packing.pack(docs, tokenizer_definition(PACKING_TOKENIZER))
+    """Pack the remaining documents, with their token ids, into training sequences."""
+    return packing.pack(docs, tokenizer_definition(PACKING_TOKENIZER), with_ids=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logscope.llm import packing, repeats, sharding, simhash, token_counts, warc
 from logscope.llm.common import run_folder
 
@@ -98,6 +99,12 @@ def test_packed_sequences_hold_every_token_once(odd_docs, no_docs):
     assert packing.pack(no_docs, text).count() == 0
 
 
+def test_the_pipeline_packs_token_ids(spark, odd_docs):
+    definition("word_bpe_49k.json")
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    assert pieces and all(len(p.ids) == p.length for p in pieces)
+
+
 def test_shards_fit_their_limit_and_hold_each_row_once(odd_docs, no_docs, spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "repeat('x', cast(id % 50 as int)) as text")
     rows = sharding.assign_shards(docs, 4000).collect()
