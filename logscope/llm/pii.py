@@ -42,15 +42,17 @@ _SPAN = "array<struct<start:int,end:int,value:string>>"
 class Disclosure:
     """When a term gives an entity away.
 
-    ``contexts`` is the number of different surroundings of the entity that
-    must hold the term, so that copies of one passage prove nothing.
-    ``reach`` is how many characters on either side count as surroundings.
+    ``contexts`` is the number of documents that must hold both in different
+    surroundings, so that copies of one passage prove nothing. ``reach`` is how
+    many characters on either side are an entity's surroundings, ``near_words``
+    how many words are a term's.
     """
 
     remove: float = 0.9
     generalise: float = 0.75
     contexts: int = 3
     reach: int = 80
+    near_words: int = 12
 
 
 def _located(text: Column, pattern: Column) -> Column:
@@ -91,50 +93,83 @@ def identifiers(text: Column) -> dict[str, Column]:
 
 
 def _surroundings(text: Column, span: Column, reach: int) -> Column:
-    """The whole words up to ``reach`` characters before and after a span."""
+    """The text up to ``reach`` characters before and after a span, without cut-off words.
+
+    Where no space ends the cut-off word, as in scripts without spaces, it is kept.
+    """
     first = F.greatest(span.start - reach, F.lit(0))
     before = F.substring(text, first + 1, span.start - first)
     after = F.substring(text, span.end + 1, F.lit(reach + 1))
     return F.concat_ws(" ",
-                       F.when(first > 0, F.regexp_replace(before, r"^\S+", "")).otherwise(before),
-                       F.when(F.char_length(after) > reach, F.regexp_replace(after, r"\S+$", "")).otherwise(after))
+                       F.when(first > 0, F.regexp_replace(before, r"^\S+(?=\s)", "")).otherwise(before),
+                       F.when(F.char_length(after) > reach, F.regexp_replace(after, r"(?<=\s)\S+$", "")).otherwise(after))
+
+
+def _without_emails(text: Column) -> Column:
+    return F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+
+
+def _all_terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+    return F.array_distinct(_all_terms(_without_emails(text)))
+
+
+def _mentions(text: Column, near_words: int) -> Column:
+    """Every occurrence of a term, with a hash ``place`` of the words around it."""
+    def placed(words: Column) -> Column:
+        return F.flatten(F.transform(words, lambda word, i: let(
+            F.xxhash64(F.slice(words, F.greatest(i - near_words, F.lit(0)) + 1, F.lit(2 * near_words + 1))),
+            lambda place: F.transform(_all_terms(word), lambda t: F.struct(t.alias("term"), place.alias("place"))))))
+    return let(F.split(_without_emails(text), r"\s+", -1), placed)
 
 
 def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """``(doc_id, terms)``: the terms that give away an entity of the document.
 
-    Every count covers all documents. Terms are structs of the lower-case
-    ``term`` and whether to ``remove`` it. Only documents with such terms
-    have a row.
+    Terms count wherever they stand in the entity's documents, and every count
+    covers all documents. Terms are structs of the lower-case ``term`` and
+    whether to ``remove`` it. Only documents with such terms have a row.
     """
     text = F.col("_text")
     texts = docs.select("doc_id", whole_text().alias("_text"))
-    entities = stored(
-        texts.select("doc_id", "_text", F.concat(*identifiers(text).values()).alias("spans"))
-        .select("doc_id", F.explode(F.transform("spans", lambda s: F.struct(
-            F.lower(s["value"]).alias("entity"), _surroundings(text, s, limits.reach).alias("context")))).alias("e"))
-        .select("doc_id", "e.*").distinct())
-    beside = (entities.select("doc_id", "entity", F.xxhash64("context").alias("context"), F.explode(
-                  _terms(F.regexp_replace("context", r"\S*@\S*", " "))).alias("term")))
-    pairs = stored(
-        beside.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"))
-        .where(F.col("contexts") >= limits.contexts).select("entity", "term"))
-    together = (beside.join(pairs, ["entity", "term"], "left_semi").select("entity", "term", "doc_id").distinct()
-                .groupBy("entity", "term").agg(F.count("*").alias("n_both")))
+    spans = F.filter(F.array(F.concat(*identifiers(text).values())), lambda s: F.size(s) > 0)
+    holders = stored(
+        texts.select("doc_id", "_text", F.explode(spans).alias("spans"))
+        .select("doc_id", "_text", F.transform("spans", lambda s: F.struct(
+            F.lower(s["value"]).alias("entity"), _surroundings(text, s, limits.reach).alias("context"))).alias("found")))
+    seen = stored(holders.select("doc_id", F.xxhash64("_text").alias("copy"), F.inline(F.array_distinct("found")))
+                  .withColumn("place", F.xxhash64("context")))
+    # Fewer different texts and surroundings than this can't support any term.
+    recurring = stored(
+        seen.groupBy("entity").agg(F.countDistinct("copy").alias("texts"), F.countDistinct("place").alias("places"))
+        .where(F.greatest("texts", "places") >= limits.contexts).select("entity", "places"))
+    owners = stored(seen.join(recurring, "entity").groupBy("doc_id", "entity").agg(
+        F.xxhash64(F.array_sort(F.collect_set("place"))).alias("beside")))
+    n_entity = owners.groupBy("entity").agg(F.count("*").alias("n_entity"))
+
+    ids = owners.select(F.col("doc_id").alias("_doc")).distinct()
+    mentions = (holders.join(ids, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
+                .select(F.col("doc_id").alias("_doc"), F.inline(_mentions(text, limits.near_words)))
+                .groupBy("_doc", "term").agg(F.xxhash64(F.array_sort(F.collect_set("place"))).alias("around")))
+    together = (owners.join(mentions, F.col("doc_id").eqNullSafe(F.col("_doc"))).groupBy("entity", "term")
+                .agg(F.count("*").alias("n_both"), F.countDistinct(F.xxhash64("beside", "around")).alias("contexts")))
+    # One document can support a term too, if it stands beside the entity in different places.
+    beside = (seen.join(recurring.where(F.col("places") >= limits.contexts), "entity", "left_semi")
+              .select("entity", "place", F.explode(_terms(F.col("context"))).alias("term"))
+              .groupBy("entity", "term").agg(F.countDistinct("place").alias("places")))
+    pairs = stored(together.join(beside, ["entity", "term"], "left")
+                   .where(F.greatest("contexts", "places") >= limits.contexts).select("entity", "term", "n_both"))
     # The whole vocabulary is counted before the join: counts are much fewer than words.
     n_term = (texts.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
               .join(pairs.select("term").distinct(), "term", "left_semi"))
-    owners = entities.select("doc_id", "entity").distinct()
-    n_entity = owners.groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = docs.count()
     information = F.log2(F.lit(float(max(total, 1))) / F.col("n_entity"))
     shared = F.log2(F.col("n_both") * float(total) / (F.col("n_term") * F.col("n_entity")))
     telling = stored(
-        together.join(n_term, "term").join(n_entity, "entity")
+        pairs.join(n_term, "term").join(n_entity, "entity")
         .select("entity", "term", F.when(information > 0, shared / information).alias("disclosure"))
         .where(F.col("disclosure") >= limits.generalise)
         .select("entity", F.struct("term", (F.col("disclosure") >= limits.remove).alias("remove")).alias("t")))
@@ -142,10 +177,15 @@ def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> Data
 
 
 def _term_spans(text: Column, terms: Column, taken: Column) -> Column:
-    """Places of the given terms in a text, outside the spans already taken."""
+    """Places of the given terms in a text, outside the spans already taken.
+
+    E-mail addresses are blanked first, so that a term may touch one.
+    """
+    blanks = F.transform("email", lambda s: F.struct(
+        s.start.alias("start"), s.end.alias("end"), F.repeat(F.lit(" "), s.end - s.start).alias("put")))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"),
                        F.concat_ws("|", F.transform(terms, lambda t: t["term"])), F.lit(r")(?![\p{L}\p{N}])"))
-    return F.when(terms.isNotNull(), F.filter(_located(text, pattern), lambda s: ~F.exists(
+    return F.when(terms.isNotNull(), F.filter(_located(_replaced(text, blanks), pattern), lambda s: ~F.exists(
         taken, lambda t: (t.start < s.end) & (s.start < t.end)))).otherwise(F.array().cast(_SPAN))
 
 

@@ -73,6 +73,23 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert all(rows[i].clean == others[0] for i in range(40))
 
 
+def test_terms_far_from_the_entity_are_removed(spark):
+    # Made up for the test: a name opens each letter and the address closes it, in one fixed signature.
+    def letter(name, sign, i):
+        return f"{name} {' '.join(f'{w}{chr(97 + i)}' for w in ('spring', 'summer', 'autumn') * 20)} {sign}"
+    sign = "with the very best regards and wishes from everybody here at the old harbour office near town who@example.org"
+    others = ["plain words about the weather with the very best regards and wishes from everybody here at "
+              "the old harbour office near town"] * 40
+    letters = [letter("Zorblax", sign, i) for i in range(6)]
+    chinese = [f"{'春夏秋冬东西'[i] * 90}。王小明，{'山水风云雨雪'[i] * 90}，王小明wang@example.org" for i in range(6)]
+    copies = ["Quimby " + "same passage " * 20 + "copy@example.org"] * 6
+    docs = spark.createDataFrame(list(enumerate(others + letters + chinese + copies)), "doc_id long, text string")
+    clean = [r.clean for r in sorted(pii.sanitise(docs).collect(), key=lambda r: r.doc_id)]
+    assert all("Zorblax" not in text and "harbour office" in text for text in clean[40:46])
+    assert all("王小明" not in text and "[EMAIL]" in text for text in clean[46:52])
+    assert clean[:40] == others and all("Quimby" in text for text in clean[52:])
+
+
 def test_sanitised_documents_keep_their_columns(odd_docs, no_docs):
     clean = pii.sanitised_documents(odd_docs)
     assert clean.columns == odd_docs.columns and clean.count() == odd_docs.count()
