@@ -7,9 +7,11 @@ file is picked up once as it lands. Both give rows shaped like the stored
 ``log_objects`` table, so every job runs on them unchanged.
 
 File paths come back as percent-encoded URIs; the key is the path below the
-root, decoded, with a literal ``+`` kept as it is. Empty files are skipped by
-the text source and so produce no row. A whole-file read cannot split a file
-across tasks; very large files are better read by line.
+root, decoded, with a literal ``+`` kept as it is. Spark's file sources skip empty
+files, so the scan adds their rows from the folder's listing; the stream gives
+no row for them. Names that start with ``_`` or ``.`` are hidden files to Spark
+and are left out. A whole-file read cannot split a file across tasks; very
+large files are better read by line.
 """
 
 from __future__ import annotations
@@ -44,16 +46,47 @@ def _as_objects(df: DataFrame, root_uri: str) -> DataFrame:
     )
 
 
-def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.log") -> DataFrame:
-    """``object_key, landed_at, size_bytes, meta_app, content``, one row per file."""
+def _empty_files(spark: SparkSession, root: str, glob: str) -> list[tuple[str, int]]:
+    """Key and modification time in milliseconds of each empty file below ``root``."""
+    prefix = qualified_root(spark, root) + "/"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder, wanted = hadoop.Path(root), hadoop.GlobFilter(glob)
+    folders, found = [folder], []
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            path = status.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                folders.append(path)
+            elif status.getLen() == 0 and wanted.accept(path):
+                found.append((path.toString().removeprefix(prefix), status.getModificationTime()))
+    return found
+
+
+def scan_whole_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """``object_key, landed_at, size_bytes, meta_app, content``, one row per file.
+
+    ``glob`` restricts the file names. An empty file has empty content.
+    """
     df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
           .text(root, wholetext=True))
-    return _as_objects(df, qualified_root(spark, root))
+    objects = _as_objects(df, qualified_root(spark, root))
+    empty = _empty_files(spark, root, glob)
+    if not empty:
+        return objects
+    return objects.unionByName(spark.createDataFrame(empty, "object_key string, modified long").select(
+        "object_key",
+        F.timestamp_millis("modified").alias("landed_at"),
+        F.lit(0).cast("long").alias("size_bytes"),
+        F.lit(None).cast("string").alias("meta_app"),
+        F.lit("").alias("content")))
 
 
-def stream_new_files(spark: SparkSession, root: str, glob: str = "*.log",
+def stream_new_files(spark: SparkSession, root: str, glob: str = "*",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same rows as ``scan_whole_files``, as a stream of newly landed files."""
+    """The rows of ``scan_whole_files`` with content, as a stream of newly landed files."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

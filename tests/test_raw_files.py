@@ -17,6 +17,7 @@ FILES = {
     "logs/café menu+x.2026-05-04.1200.w1.log": "12:00:03.000 [t] INFO a.B - 注文\n\n",
     "logs/nested/shop.2026-05-04.log": "12:00:04.000 [t] WARN a.B - x\n",
     "logs/pct%41.2026-05-04.log": "12:00:05.000 [t] WARN a.B - y",
+    "logs/nested/other name.txt": "12:00:06.000 [t] INFO a.B - z",
 }
 
 
@@ -31,9 +32,11 @@ def write_files(root, names):
 def test_whole_file_scan_names_files_by_key(spark, scratch):
     root = os.path.join(scratch, "store")
     write_files(root, FILES)
-    with open(os.path.join(root, "logs", "empty.log"), "w"):
+    with open(os.path.join(root, "logs", "empty é.log"), "w"):
         pass
     rows = {r.object_key: r for r in scan_whole_files(spark, root).collect()}
+    empty = rows.pop("logs/empty é.log")
+    assert (empty.content, empty.size_bytes) == ("", 0) and empty.landed_at is not None
     assert set(rows) == set(FILES)
     for key, content in FILES.items():
         assert rows[key].content == content
