@@ -18,11 +18,14 @@ from logscope.llm import (
     pii,
     quality_model,
     quality_rules,
+    ranked_search,
     repeats,
     sharding,
     simhash,
+    toxicity,
     warc,
 )
+from logscope.llm import periodic_runs as runs
 from logscope.llm import token_counts as tokens
 from logscope.llm.common import run_folder
 from logscope.sources.tables import read_table
@@ -114,3 +117,32 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the 50-word passages that an earlier document holds from all documents."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), with_text=False).select(
         "doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def ranked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one, and digests of all and of the text without repeats."""
+    found = runs.collapse_runs(docs)
+    # The longest run; of equally long ones the first, then the one of the shortest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat(
+        r.start.cast("string"), F.lit(","), r.length.cast("string"), F.lit(","), r.period.cast("string"), F.lit("\n"))))
+    top = F.col("top")
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-top.start).alias("start"), top.length.alias("length"),
+        (-top.period).alias("period"), F.floor(1000 * top.length / -top.period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a model trained on four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scores = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
