@@ -13,9 +13,9 @@ Training alternates between choosing each text's strongest passage and fitting t
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -41,8 +41,8 @@ class TrainingLimits:
     ids' hashes, until they come to ``text_bytes``.
     """
 
-    documents: int = 8_000
-    text_bytes: int = 32 << 20
+    documents: int = 4_000
+    text_bytes: int = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,11 @@ def _strongest(scores: np.ndarray, ends: np.ndarray, passage: int) -> tuple[np.n
     return first[order], means[order]
 
 
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of each stretch, one after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 class _Bags:
     """Means of vectors over bags of ids, and the gradient back to the vectors."""
 
@@ -112,7 +117,7 @@ def train(texts: list[str], toxic: np.ndarray, shape: Shape = Shape(), rounds: i
           decay: float = 0.3, seed: int = 7) -> ToxicityModel:
     """Fit to texts with labels 1 (toxic) or 0. Texts without words are ignored."""
     codes: dict[str, int] = {}
-    words = [np.array([codes.setdefault(w, len(codes)) for w in _WORD.findall(text.lower())], dtype=np.int64)
+    words = [np.array([codes.setdefault(w, len(codes)) for w in _WORD.findall(text.lower())], dtype=np.int32)
              for text in texts]
     usable = np.array([len(own) > 0 for own in words], dtype=bool)
     toxic = np.asarray(toxic, dtype=np.float32)[usable]
@@ -124,12 +129,16 @@ def train(texts: list[str], toxic: np.ndarray, shape: Shape = Shape(), rounds: i
         return ToxicityModel(shape, np.zeros(shape.buckets, dtype=np.float32), 0.0)
     words = [own for own in words if len(own)]
     flat, ends = np.concatenate(words), np.cumsum([len(own) for own in words])
-    grams = [_subwords(word, shape) for word in codes]
-    gram_sizes = np.array([len(own) for own in grams])
-    flat_grams = np.concatenate(grams).astype(np.int64)
+    flat_grams, gram_sizes = array("i"), array("i")
+    for word in codes:
+        own = _subwords(word, shape)
+        flat_grams.extend(own)
+        gram_sizes.append(len(own))
+    flat_grams, gram_sizes = np.array(flat_grams), np.array(gram_sizes)
+    gram_starts = np.cumsum(gram_sizes) - gram_sizes
 
     def of_each_word(parts: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(parts[flat_grams], np.cumsum(gram_sizes) - gram_sizes) / gram_sizes
+        return np.add.reduceat(parts[flat_grams], gram_starts) / gram_sizes
 
     # At first, an n-gram counts by how much more often toxic texts hold its words than others do.
     distinct = np.unique(np.repeat(np.arange(len(words)), np.diff(ends, prepend=0)) * len(codes) + flat)
@@ -144,10 +153,8 @@ def train(texts: list[str], toxic: np.ndarray, shape: Shape = Shape(), rounds: i
     for _ in range(rounds):
         first, _ = _strongest(word_scores[flat], ends, shape.passage)
         sizes = np.minimum(ends - first, shape.passage)
-        chosen = flat[np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
-        own_words, chosen = np.unique(chosen, return_inverse=True)
-        of_words = _Bags(np.concatenate([grams[word] for word in own_words]),
-                         np.array([len(grams[word]) for word in own_words]), shape.buckets)
+        own_words, chosen = np.unique(flat[_stretches(first, sizes)], return_inverse=True)
+        of_words = _Bags(flat_grams[_stretches(gram_starts[own_words], gram_sizes[own_words])], gram_sizes[own_words], shape.buckets)
         of_texts = _Bags(chosen, sizes, len(own_words))
         for _ in range(steps):
             hidden = of_texts.means(of_words.means(vectors))
