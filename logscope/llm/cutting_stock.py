@@ -14,7 +14,10 @@ from __future__ import annotations
 import numpy as np
 
 #: Patterns tried at most; stopping earlier leaves a valid, slightly looser packing.
-MAX_ROUNDS = 3000
+MAX_ROUNDS = 1000
+
+#: A pattern must save at least this share of a sequence to be worth another round.
+SAVING = 0.001
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -51,7 +54,7 @@ def _relaxed(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np
     for _ in range(MAX_ROUNDS):
         prices = inverse.sum(axis=0)
         value, pattern = best_pattern(lengths, prices, capacity)
-        if value <= 1 + 1e-6:
+        if value <= 1 + SAVING:
             break
         change = inverse @ pattern
         rising = change > 1e-9

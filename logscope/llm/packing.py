@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,36 +22,53 @@ from logscope.llm.common import stored, whole_text
 from logscope.llm.cutting_stock import cut
 from logscope.llm.tokenizing import encoder
 
-#: Lengths are rounded up to this many tokens when patterns are chosen.
-LENGTH_STEP = 16
 #: Pieces of one length class that are ranked together in a task, on average.
 RANKED_TOGETHER = 20_000
+#: Characters of text whose pieces a task hands over at a time.
+HANDED_OVER = 2_000_000
 
 
-def _pieces(text: Column, definition: str, end_id: int, capacity: int, with_ids: bool) -> Column:
+def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, with_ids: bool) -> DataFrame:
     """The pieces of each text: place in the document, length, checksum and, if asked for, ids."""
-    fields = "start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-
-    @F.pandas_udf(f"array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>")
-    def split(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(definition, drops_spaces=True).encode
-        end = end_id.to_bytes(4, "little")
-        for texts in batches:
-            rows = []
-            for ids in encode(texts):
-                ids += end
-                total = len(ids) // 4
-                pieces = []
-                for start in range(0, total, capacity):
-                    part = ids[4 * start:4 * (start + capacity)]
-                    piece = {"start": start, "length": len(part) // 4, "ids_crc32": zlib.crc32(part),
-                             "doc_tokens": total}
-                    if with_ids:
-                        piece["ids"] = np.frombuffer(part, dtype="<i4")
-                    pieces.append(piece)
-                rows.append(pieces)
-            yield pd.Series(rows)
-    return split(text)
+    end = end_id.to_bytes(4, "little")
+
+    def cut_ids(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = [ids + end for ids in encoder(definition, drops_spaces=True).encode(rows.column("text").to_pylist())]
+        totals = np.array([len(ids) // 4 for ids in found], dtype=np.int64)
+        count = -(-totals // capacity)
+        row = np.repeat(np.arange(len(found)), count)
+        start = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * capacity
+        length = np.minimum(totals[row] - start, capacity)
+        sums = [zlib.crc32(found[i][4 * s:4 * (s + n)]) for i, s, n in zip(row, start, length)]
+        columns = {"doc_id": rows.column("doc_id").take(pa.array(row)), "start": start, "length": length,
+                   "ids_crc32": np.array(sums, dtype=np.int64), "doc_tokens": totals[row]}
+        if with_ids:
+            # Pieces follow each other without gaps, so the ids of all texts are those of all pieces.
+            columns["ids"] = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(length)), pa.int32()), np.frombuffer(b"".join(found), dtype="<i4"))
+        return pa.RecordBatch.from_pydict(columns)
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chars = pc.cumulative_sum(pc.cast(pc.utf8_length(batch.column("text")), pa.int64())).to_numpy()
+            bounds = np.flatnonzero(np.diff(chars // HANDED_OVER)) + 1
+            for first, last in zip([0, *bounds], [*bounds, batch.num_rows]):
+                if last > first:
+                    yield cut_ids(batch.slice(first, last - first))
+    fields = [f"doc_id {docs.schema['doc_id'].dataType.simpleString()}",
+              "start long, length long, ids_crc32 long, doc_tokens long", *["ids array<int>"] * with_ids]
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut_all, ", ".join(fields))
+
+
+def _step(mean_length: float) -> int:
+    """The unit of lengths, 1 to 16 tokens: rounding up to it adds less than two per cent on average."""
+    return 1 << min(max(int(mean_length // 32), 1).bit_length() - 1, 4)
+
+
+def _size_class(length: Column, step: int, capacity: int) -> Column:
+    """The length in steps, rounded up, long pieces by up to a 64th; a full sequence at most."""
+    coarse = F.greatest(F.lit(step), F.pow(2, F.length(F.bin(length)) - 7).cast("int"))
+    return F.least(F.ceil(length / coarse) * coarse / step, F.lit(capacity // step)).cast("int")
 
 
 def _place(size_class: Column, rank: Column, plan: list, lengths: np.ndarray) -> Column:
@@ -93,18 +112,18 @@ def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 4096
     once, also if rows or ids repeat or ids are null. An empty table gives no
     pieces. Other columns are ignored.
     """
-    pieces = _pieces(whole_text(), definition, end_id, capacity, with_ids)
-    pieces = docs.select("doc_id", F.explode(pieces).alias("piece")).select("doc_id", "piece.*")
-    size_class = F.ceil(F.col("length") / LENGTH_STEP).cast("int")
-    pieces = stored(pieces.select("*", size_class.alias("_class"), F.monotonically_increasing_id().alias("_piece")))
-    histogram = pieces.groupBy("_class").count().orderBy("_class").collect()
+    pieces = stored(_pieces(docs, definition, end_id, capacity, with_ids).withColumn("_piece", F.monotonically_increasing_id()))
+    places = pieces.drop("ids")
+    step = _step(places.agg(F.avg("length")).first()[0] or 1)
+    places = places.withColumn("_class", _size_class(F.col("length"), step, capacity))
+    histogram = places.groupBy("_class").count().orderBy("_class").collect()
     lengths = np.array([row["_class"] for row in histogram], dtype=np.int64)
     demand = np.array([row["count"] for row in histogram], dtype=np.int64)
-    plan = cut(lengths, demand, -(-capacity // LENGTH_STEP)) if len(lengths) else []
+    plan = cut(lengths, demand, capacity // step) if len(lengths) else []
 
     # Rank within a class: the pieces of lower shares, then the place in the own share.
     shares = int(demand.max(initial=0)) // RANKED_TOGETHER + 1
-    dealt = pieces.withColumn("_share", F.pmod(F.xxhash64("_piece"), F.lit(shares)))
+    dealt = places.withColumn("_share", F.pmod(F.xxhash64("_piece"), F.lit(shares)))
     sizes = dealt.groupBy("_class", "_share").count()
     before = sizes.select("_class", "_share", (F.sum("count").over(
         Window.partitionBy("_class").orderBy("_share")) - F.col("count")).alias("_before"))
@@ -114,5 +133,7 @@ def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 4096
         F.col("_class"), F.col("_before") + F.col("_own"), plan, lengths))
     within = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_piece")
     offset = F.sum("length").over(within) - F.col("length")
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         offset.alias("offset"), *["ids"] * with_ids)
+    placed = placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset.alias("offset"), "_piece")
+    if with_ids:  # the ids are moved once, after everything else is decided
+        placed = placed.join(pieces.select("_piece", "ids"), "_piece")
+    return placed.drop("_piece")

@@ -11,10 +11,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Pieces kept per generation; two generations take up to about 120 MB of a worker.
+#: Pieces kept per generation, and their characters at most; two generations take about 120 MB of a worker.
 CACHED_PIECES = 250_000
+LONGEST_CACHED = 32
 #: Characters cut into pieces at a time, so that very long texts don't add up.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 _BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
 #: Western letters, then ASCII punctuation but for the apostrophe, which can begin a contraction.
@@ -102,9 +103,14 @@ class PieceEncoder:
         yield from self._finish(block)
 
     def _finish(self, block: list[Sequence[str]]) -> Iterator[bytes]:
-        self._learn(set().union(*block))
-        for text in block:
-            yield b"".join(map(self._new.__getitem__, text))
+        pieces = set().union(*block)
+        self._learn(pieces)
+        found = [b"".join(map(self._new.__getitem__, text)) for text in block]
+        # Indented lines and texts without spaces are long pieces, which rarely recur.
+        for piece in pieces:
+            if len(piece) > LONGEST_CACHED:
+                del self._new[piece]
+        yield from found
 
 
 _encoders: dict[tuple[str, bool], PieceEncoder] = {}

@@ -99,6 +99,17 @@ def test_packed_sequences_hold_every_token_once(odd_docs, no_docs):
     assert packing.pack(no_docs, text).count() == 0
 
 
+@pytest.mark.parametrize("words, capacity, filled", [
+    (range(5, 40), 4096, 0.97), ([0], 4096, 0.97), (range(250, 300), 4096, 0.97), (range(1, 900), 1000, 0.95)])
+def test_little_padding_whatever_the_length_of_texts(spark, words, capacity, filled):
+    texts = [(i, "a " * words[i % len(words)]) for i in range(40_000 if len(words) < 40 else 6_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    fills = packing.pack(docs, definition("word_bpe_49k.json"), capacity=capacity).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert max(r[1] for r in fills) <= capacity
+    # The last sequence may stay open.
+    assert sum(r[1] for r in fills) >= filled * capacity * (len(fills) - 1)
+
+
 def test_the_pipeline_packs_token_ids(spark, odd_docs):
     definition("word_bpe_49k.json")
     pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()

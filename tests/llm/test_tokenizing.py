@@ -29,3 +29,16 @@ def test_ids_equal_the_library(name, drops_spaces, cached, monkeypatch):
     found = tokenizing.PieceEncoder(definition, drops_spaces).encode(TEXTS * 2)
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == [
         library.encode(text, add_special_tokens=False).ids for text in TEXTS * 2]
+
+
+@pytest.mark.parametrize("name, drops_spaces", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_long_pieces_are_not_kept(name, drops_spaces):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder = tokenizing.PieceEncoder((Path(folder) / name).read_text(encoding="utf-8"), drops_spaces)
+    # Made up for the test: indented code, and a text without spaces.
+    code = [f"def f{i}(x):\n    return x + {i}\n" * 50 for i in range(100)]
+    assert all(encoder.encode([*code, "長い文章" * 5000]))
+    kept = [*encoder._new, *encoder._old]
+    assert all(len(piece) <= tokenizing.LONGEST_CACHED for piece in kept) and len(kept) < 1000
