@@ -23,6 +23,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def walk(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Walk an array in order with a state, and collect the values of type ``kind`` that are not null.
+
+    ``step(state, item)`` gives the next state and a value. Each value is appended to a
+    short block, so the work grows with the array and not with its square.
+    """
+    empty, none = F.array().cast(f"array<{kind}>"), F.array().cast(f"array<array<{kind}>>")
+
+    def struct(state: Column, block: Column, blocks: Column) -> Column:
+        return F.struct(state.alias("state"), block.alias("block"), blocks.alias("blocks"))
+
+    def move(seen: Column, item: Column) -> Column:
+        state, value = step(seen.state, item)
+        new = F.filter(F.array(value), lambda v: v.isNotNull())
+        return F.when(F.size(seen.block) < 200, struct(state, F.concat(seen.block, new), seen.blocks)).otherwise(
+            struct(state, new, F.concat(seen.blocks, F.array(seen.block))))
+    return F.aggregate(items, struct(start, empty, none), move,
+                       lambda seen: F.flatten(F.concat(seen.blocks, F.array(seen.block))))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -15,12 +15,14 @@ documents, above a lower one it is generalised.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.common import let, stored, whole_text
+from logscope.llm.common import let, stored, walk, whole_text
 
 # A match starts where a run of its first characters starts, or where the last
 # match ended (\G); later starts in a run can't match if the first one doesn't.
@@ -34,8 +36,13 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-_TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"
-_SPAN = "array<struct<start:int,end:int,value:string>>"
+# A term is a run of letters, their combining marks and digits, with a letter in it.
+_TERM = r"(?<![\p{L}\p{M}\p{N}])(?=[\p{M}\p{N}]*+\p{L})[\p{L}\p{M}\p{N}]++"
+_SPAN_ITEM = "struct<start:int,end:int,value:string>"
+_SPAN = f"array<{_SPAN_ITEM}>"
+
+#: Characters in a chunk of text.
+CHUNK = 1000
 
 
 @dataclass(frozen=True)
@@ -55,20 +62,17 @@ class Disclosure:
     near_words: int = 12
 
 
-def _located(text: Column, pattern: Column) -> Column:
-    """All matches of a pattern, in order, with their places in code points."""
+def _located(text: Column, pattern: Column, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """The valid matches of a pattern, in order, with their places in code points."""
     def places(found: Column) -> Column:
-        def walk(between: Column) -> Column:
-            start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-            def step(seen: Column, i: Column) -> Column:
+        def walked(between: Column) -> Column:
+            def step(at: Column, i: Column) -> tuple[Column, Column]:
                 value = F.get(found, i)
-                begin = seen.at + F.char_length(F.get(between, i))
+                begin = at + F.char_length(F.get(between, i))
                 end = begin + F.char_length(value)
-                return F.struct(end.alias("at"), F.concat(seen.spans, F.array(F.struct(
-                    begin.alias("start"), end.alias("end"), value.alias("value")))).alias("spans"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda seen: seen.spans)
-        return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), walk)).otherwise(F.array().cast(_SPAN))
+                return end, F.when(valid(value), F.struct(begin.alias("start"), end.alias("end"), value.alias("value")))
+            return walk(F.sequence(F.lit(0), F.size(found) - 1), F.lit(0), step, _SPAN_ITEM)
+        return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), walked)).otherwise(F.array().cast(_SPAN))
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), places)
 
 
@@ -86,20 +90,30 @@ def _valid(kind: str, value: Column) -> Column:
 def identifiers(text: Column) -> dict[str, Column]:
     """For each kind, the spans of the direct identifiers in a text."""
     must_have = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-    return {kind: F.when(text.contains(must_have[kind]), F.filter(
-                _located(text, F.lit(pattern)), lambda s: _valid(kind, s["value"])))
+    return {kind: F.when(text.contains(must_have[kind]), _located(text, F.lit(pattern), partial(_valid, kind)))
             .otherwise(F.array().cast(_SPAN))
             for kind, pattern in PATTERNS.items()}
 
 
-def _surroundings(text: Column, span: Column, reach: int) -> Column:
+def _chunks(text: Column) -> Column:
+    """The text in chunks of equal length, so that a part far inside is reached without reading up to it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+
+def _part(chunks: Column, start: Column, length: Column) -> Column:
+    """``length`` characters from ``start`` on, or as many as there are."""
+    first, last = F.floor(start / CHUNK).cast("int"), F.floor((start + length) / CHUNK).cast("int")
+    return F.substring(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start % CHUNK + 1, length)
+
+
+def _surroundings(chunks: Column, span: Column, reach: int) -> Column:
     """The text up to ``reach`` characters before and after a span, without cut-off words.
 
     Where no space ends the cut-off word, as in scripts without spaces, it is kept.
     """
     first = F.greatest(span.start - reach, F.lit(0))
-    before = F.substring(text, first + 1, span.start - first)
-    after = F.substring(text, span.end + 1, F.lit(reach + 1))
+    before = _part(chunks, first, span.start - first)
+    after = _part(chunks, span.end, F.lit(reach + 1))
     return F.concat_ws(" ",
                        F.when(first > 0, F.regexp_replace(before, r"^\S+(?=\s)", "")).otherwise(before),
                        F.when(F.char_length(after) > reach, F.regexp_replace(after, r"(?<=\s)\S+$", "")).otherwise(after))
@@ -138,9 +152,9 @@ def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> Data
     spans = F.filter(F.array(F.concat(*identifiers(text).values())), lambda s: F.size(s) > 0)
     holders = stored(
         texts.select("doc_id", "_text", F.explode(spans).alias("spans"))
-        .select("doc_id", "_text", F.transform("spans", lambda s: F.struct(
-            F.lower(s["value"]).alias("entity"), _surroundings(text, s, limits.reach).alias("context"))).alias("found")))
-    seen = stored(holders.select("doc_id", F.xxhash64("_text").alias("copy"), F.inline(F.array_distinct("found")))
+        .select("doc_id", "_text", let(_chunks(text), lambda chunks: F.transform("spans", lambda s: F.struct(
+            F.lower(s["value"]).alias("entity"), _surroundings(chunks, s, limits.reach).alias("context")))).alias("found")))
+    seen = stored(holders.select("doc_id", F.xxhash64("_text").alias("copy"), F.inline("found"))
                   .withColumn("place", F.xxhash64("context")))
     # Fewer different texts and surroundings than this can't support any term.
     recurring = stored(
@@ -162,9 +176,10 @@ def disclosing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> Data
               .groupBy("entity", "term").agg(F.countDistinct("place").alias("places")))
     pairs = stored(together.join(beside, ["entity", "term"], "left")
                    .where(F.greatest("contexts", "places") >= limits.contexts).select("entity", "term", "n_both"))
-    # The whole vocabulary is counted before the join: counts are much fewer than words.
-    n_term = (texts.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-              .join(pairs.select("term").distinct(), "term", "left_semi"))
+    # The whole vocabulary is counted and stored before the join. Otherwise Spark may move
+    # the join below the count, and every single word of the corpus is shuffled.
+    vocabulary = stored(texts.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
+    n_term = vocabulary.join(pairs.select("term").distinct(), "term", "left_semi")
     total = docs.count()
     information = F.log2(F.lit(float(max(total, 1))) / F.col("n_entity"))
     shared = F.log2(F.col("n_both") * float(total) / (F.col("n_term") * F.col("n_entity")))
@@ -183,20 +198,21 @@ def _term_spans(text: Column, terms: Column, taken: Column) -> Column:
     """
     blanks = F.transform("email", lambda s: F.struct(
         s.start.alias("start"), s.end.alias("end"), F.repeat(F.lit(" "), s.end - s.start).alias("put")))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"),
-                       F.concat_ws("|", F.transform(terms, lambda t: t["term"])), F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"),
+                       F.concat_ws("|", F.transform(terms, lambda t: t["term"])), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
     return F.when(terms.isNotNull(), F.filter(_located(_replaced(text, blanks), pattern), lambda s: ~F.exists(
         taken, lambda t: (t.start < s.end) & (s.start < t.end)))).otherwise(F.array().cast(_SPAN))
 
 
 def _replaced(text: Column, spans: Column) -> Column:
     """The text with each ``(start, end, put)`` span replaced; of overlapping ones the first counts."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(F.array_sort(spans), begin, lambda seen, s: F.when(
-        s.start >= seen.at, F.struct(s.end.alias("at"), F.concat(seen.parts, F.array(
-            F.substring(text, seen.at + 1, s.start - seen.at), s.put)).alias("parts")),
-    ).otherwise(F.struct(F.greatest(seen.at, s.end).alias("at"), seen.parts.alias("parts"))),
-        lambda seen: F.concat(F.array_join(seen.parts, ""), F.substring(text, seen.at + 1, F.lit(2**31 - 1))))
+    def joined(chunks: Column) -> Column:
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            return F.greatest(at, s.end), F.when(s.start >= at, F.concat(_part(chunks, at, s.start - at), s.put))
+        last = F.coalesce(F.array_max(F.transform(spans, lambda s: s.end)), F.lit(0))
+        return F.concat(F.array_join(walk(F.array_sort(spans), F.lit(0), step, "string"), ""),
+                        F.substring(text, last + 1, F.lit(2**31 - 1)))
+    return let(_chunks(text), joined)
 
 
 def sanitise(docs: DataFrame, limits: Disclosure = Disclosure(), keep: tuple[str, ...] = ()) -> DataFrame:

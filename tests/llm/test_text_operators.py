@@ -2,6 +2,9 @@
 
 import re
 from collections import Counter
+from time import monotonic
+
+import pytest
 
 from logscope.llm import contamination, pii, quality_model, quality_rules
 
@@ -73,6 +76,26 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert all(rows[i].clean == others[0] for i in range(40))
 
 
+@pytest.mark.parametrize("name", ["王明", "राहुल", "Bo", "zorb42"])
+def test_names_of_any_script_and_length(spark, name):
+    # Made up for the test: a name stands in every text with one address.
+    letters = [f"season{i} note{'abcdef'[i]} {name} wrote from who@example.org" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate([*letters, *["plain words wrote from the weather"] * 40])), "doc_id long, text string")
+    clean = [r.clean for r in pii.sanitise(docs).collect() if r.doc_id < 6]
+    assert len(clean) == 6 and not any(name in text for text in clean)
+
+
+def test_many_identifiers_in_one_text(spark):
+    def seconds(count):
+        # Made up for the test: a text of short numbers and addresses.
+        docs = spark.createDataFrame([(1, " ".join(f"{i} 10.0.{i % 256}.1" for i in range(count)))], "doc_id long, text string")
+        start = monotonic()
+        assert len(pii.sanitise(docs).first().ip) == count
+        return monotonic() - start
+    seconds(1000)
+    assert seconds(12_000) < 3 * seconds(6_000) + 2
+
+
 def test_terms_far_from_the_entity_are_removed(spark):
     # Made up for the test: a name opens each letter and the address closes it, in one fixed signature.
     def letter(name, sign, i):
