@@ -13,10 +13,9 @@ Training alternates between choosing each text's strongest passage and fitting t
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,7 @@ _WORD = re.compile(r"\S{1,24}")
 #: How far a training step moves each number, at most.
 RATE = 0.05
 #: Words whose score a worker keeps.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -65,11 +64,23 @@ class ToxicityModel:
     bias: float
 
 
-def _subwords(word: str, shape: Shape) -> list[int]:
-    """Buckets of a word's n-grams, its ends marked, and of the word itself."""
-    marked = f"<{word}>"
-    grams = {marked[i:i + n] for n in range(shape.shortest, shape.longest + 1) for i in range(len(marked) - n + 1)}
-    return [crc32(gram.encode()) % shape.buckets for gram in sorted(grams | {marked})]
+def _grams(words: Iterable[str], shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all words, with the words' ends marked: each one's word number and hash bucket."""
+    marked = [f"<{word}>" for word in words]
+    sizes = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
+    chars = np.frombuffer("".join(marked).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    word = np.repeat(np.arange(len(marked)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(chars))
+    owners, buckets = [], []
+    for n in range(shape.shortest, shape.longest + 1):
+        at = np.flatnonzero(left >= n)
+        hashed = np.full(len(at), n, dtype=np.uint64)
+        for i in range(n):  # wraps around at 64 bits
+            hashed = (hashed ^ chars[at + i]) * np.uint64(0x100000001B3)
+            hashed ^= hashed >> np.uint64(29)
+        owners.append(word[at])
+        buckets.append((hashed % np.uint64(shape.buckets)).astype(np.int32))
+    return np.concatenate(owners), np.concatenate(buckets)
 
 
 def _strongest(scores: np.ndarray, ends: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,12 +140,8 @@ def train(texts: list[str], toxic: np.ndarray, shape: Shape = Shape(), rounds: i
         return ToxicityModel(shape, np.zeros(shape.buckets, dtype=np.float32), 0.0)
     words = [own for own in words if len(own)]
     flat, ends = np.concatenate(words), np.cumsum([len(own) for own in words])
-    flat_grams, gram_sizes = array("i"), array("i")
-    for word in codes:
-        own = _subwords(word, shape)
-        flat_grams.extend(own)
-        gram_sizes.append(len(own))
-    flat_grams, gram_sizes = np.array(flat_grams), np.array(gram_sizes)
+    owners, flat_grams = _grams(codes, shape)
+    flat_grams, gram_sizes = flat_grams[np.argsort(owners, kind="stable")], np.bincount(owners)
     gram_starts = np.cumsum(gram_sizes) - gram_sizes
 
     def of_each_word(parts: np.ndarray) -> np.ndarray:
@@ -202,10 +209,12 @@ def _probabilities(texts: pd.Series, model: ToxicityModel, known: dict[str, floa
     words = [_WORD.findall(text.lower()) for text in texts]
     if len(known) > KEPT_WORDS:
         known.clear()
-    for word in set().union(*words).difference(known):
-        known[word] = float(model.parts[_subwords(word, model.shape)].mean())
+    new = list(set().union(*words).difference(known))
+    if new:
+        owners, grams = _grams(new, model.shape)
+        known.update(zip(new, (np.bincount(owners, model.parts[grams]) / np.bincount(owners)).tolist()))
     ends = np.cumsum([len(own) for own in words])
-    scores = np.fromiter((known[word] for own in words for word in own), dtype=np.float64, count=int(ends[-1]))
+    scores = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), dtype=np.float64, count=int(ends[-1]))
     _, means = _strongest(scores, ends, model.shape.passage)
     return 1 / (1 + np.exp(-np.clip(means + model.bias, -30, 30)))
 
