@@ -18,7 +18,7 @@ from logscope.functions.keys import app_from_key, log_date_from_key
 from logscope.functions.lines import KINDS
 from logscope.functions.times import seconds_between, truncate_to_hour, utc_date_of_seconds
 from logscope.operators.parse import parse_lines
-from logscope.operators.stats import VERSION_KEYS, keep_versions
+from logscope.operators.stats import VERSION_KEYS, event_window, keep_versions, log_stats
 from logscope.sources.objects import current_versions
 
 
@@ -126,6 +126,21 @@ def error_patterns(log_objects: DataFrame, levels: tuple[str, ...] = ("WARN", "E
             .agg(F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("messages"), *span))
 
 
+def alert_evidence(log_objects: DataFrame, settings: StatsSettings = STANDARD) -> DataFrame:
+    """The warning and error lines behind each flagged window, one row per line.
+
+    Lines meet the few flagged windows first and the chosen versions after that, so file
+    content is never moved, and lines of quiet windows aren't either while the list of
+    flagged ones is small.
+    """
+    problems = event_window(_all_versions(log_objects), settings).where("is_problem")
+    flagged = log_stats(log_objects, settings).where("flagErrors = 1").select("app", "windowstart")
+    evidence = problems.join(flagged, ["app", "windowstart"]).join(current_versions(log_objects), list(VERSION_KEYS))
+    once = evidence.where("copies = 1").unionByName(
+        evidence.where("copies > 1").dropDuplicates(["object_key", "line_no"]))
+    return once.select("app", "windowstart", "object_key", "line_no", "event_time", "thread", "level", "logger", "message")
+
+
 def upload_gaps(log_objects: DataFrame, max_gap_seconds: int = 240) -> DataFrame:
     """Stretches of more than ``max_gap_seconds`` in which an application landed no file.
 

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from logscope.config import COMPAT, DEFAULT_ALERTS, STANDARD, AlertSettings
 from logscope.functions.alerts import OUTBOX_COLUMNS, outbox_rows
-from logscope.operators import catalog, records, reports, stats
+from logscope.operators import catalog, deliveries, records, reports, stats, traces
 from logscope.operators.fetch import FETCH_COLUMNS, fetch_announced
 from logscope.operators.parse import PARSED_COLUMNS, parse_lines
 from logscope.sources import objects as O
 from logscope.sources.bucket import notification_keys as _notification_keys
 from logscope.sources.notices import accepted_keys, ingest_notices as _ingest, key_records_json
 from logscope.sources.stat_topic import decode_stat_records, decoded_stats
-from logscope.sources.tables import (ARRIVAL_NOTICES, BUCKET_EVENTS, LOG_OBJECTS, STAT_RECORDS,
-                                     read_table)
+from logscope.sources.tables import (ARRIVAL_NOTICES, BUCKET_EVENTS, DELIVERY_REPORTS, LOG_OBJECTS,
+                                     STAT_RECORDS, read_table)
 
 # Application id given to keys built from storage notifications.
 DEFAULT_NOTIFIER_APP_ID = "00000000-0000-4000-8000-000000000000"
@@ -113,6 +113,16 @@ def upload_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.upload_gaps(_objects(spark, tables_dir))
 
 
+def exception_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stack traces grouped by application, exception and throwing method."""
+    return traces.exception_groups(_objects(spark, tables_dir))
+
+
+def alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warning and error lines behind every alert."""
+    return reports.alert_evidence(_objects(spark, tables_dir))
+
+
 def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application, seconds from a file's last event line to its landing."""
     return reports.landing_lag_quantiles(_objects(spark, tables_dir))
@@ -324,3 +334,8 @@ def alert_outbox_rows(spark: SparkSession, tables_dir: str,
     fields = ["app", "windowstart", "windowend", "numLogs", "numErrors", "flagErrors"]
     flagged = decoded.where(F.col("flagErrors") == 1).select(*fields).distinct()
     return outbox_rows(flagged, alerts).select(*OUTBOX_COLUMNS)
+
+
+def alert_outbox_delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert with the mail transport's attempts to deliver it and their outcomes."""
+    return deliveries.delivery_log(alert_outbox_rows(spark, tables_dir), read_table(spark, tables_dir, DELIVERY_REPORTS))

@@ -87,6 +87,13 @@ def distinct_versions(log_objects: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
+def every_version(log_objects: DataFrame) -> DataFrame:
+    """Whole rows, one per ``(object_key, landed_at)``; only rows stored more than once are moved."""
+    repeated = object_versions(log_objects).where("copies > 1").select("object_key", "landed_at")
+    once = log_objects.join(repeated, ["object_key", "landed_at"], "left_anti")
+    return once.unionByName(distinct_versions(log_objects.join(repeated, ["object_key", "landed_at"], "left_semi")))
+
+
 def with_key_fields(objects: DataFrame) -> DataFrame:
     """Add ``app`` and ``log_date`` derived from the object key."""
     return objects.withColumns({

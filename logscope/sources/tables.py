@@ -9,6 +9,7 @@ LOG_OBJECTS = "log_objects"
 ARRIVAL_NOTICES = "arrival_notices"
 BUCKET_EVENTS = "bucket_events"
 STAT_RECORDS = "stat_records"
+DELIVERY_REPORTS = "delivery_reports"
 EVENTS = "events"
 
 # Schemas of the stored inputs, given explicitly to streaming reads.

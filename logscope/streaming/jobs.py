@@ -10,12 +10,17 @@ storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.config import COMPAT, DEFAULT_ALERTS, STANDARD, AlertSettings
 from logscope.operators.lateness import late_line_report
+from logscope.sources.tables import LOG_OBJECTS, read_table
 from logscope.streaming.alerts_stream import AlertStage, Transport
+from logscope.streaming.append_once import LogStoreByDay
+from logscope.streaming.consumers import FileConsumer
 from logscope.streaming.log_stream import LogObjectStream, Outputs
 from logscope.streaming.native import NativeWindowStream
 from logscope.streaming.notice_pipeline import NoticePipeline
@@ -106,14 +111,25 @@ def stat_records_compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_file_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One read of the file stream feeds the printer, the audit log and the statistics.
+    """File records published once and consumed by the printer, the audit log and the statistics.
 
-    Returns one row per file record and consumer that received it.
+    Returns one row per consumer and file record that it has handled.
     """
     work = new_work_dir(spark, "log_file_fanout")
-    stream = run_log_stream(spark, tables_dir, work,
-                            Outputs(files=True, messages=False, stats=STANDARD, fanout=True))
-    return stream.deliveries()
+    topic = run_log_stream(spark, tables_dir, work, Outputs(files=True)).tables.path("files")
+    received = []
+    for name in ("printer", "audit", "statistics"):
+        consumer = FileConsumer(spark, topic, f"{work}/consumers", name)
+        consumer.run()
+        received.append(consumer.received().select(F.lit(name).alias("consumer"), "*"))
+    return reduce(DataFrame.unionByName, received)
+
+
+def log_store_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored copy of the log store, partitioned by the day each key names."""
+    store = LogStoreByDay(spark, new_work_dir(spark, "log_store_by_day"))
+    store.add(read_table(spark, tables_dir, LOG_OBJECTS))
+    return store.read()
 
 
 def notices_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("log_objects", "arrival_notices", "bucket_events", "stat_records", "events")
+TABLES = ("log_objects", "arrival_notices", "bucket_events", "stat_records", "delivery_reports", "events")
 
 
 def expected_sql(name: str) -> str:

@@ -10,6 +10,10 @@ JOBS = {
     "invalid_lines": batch.invalid_lines,
     "file_line_census": batch.file_line_census,
     "level_counts_hourly": batch.level_counts_hourly,
+    "exception_groups": batch.exception_groups,
+    "alert_evidence": batch.alert_evidence,
+    "alert_outbox_delivery_log": batch.alert_outbox_delivery_log,
+    "log_store_by_day": streams.log_store_by_day,
     "log_stats": batch.log_stats,
     "log_stats_compat": batch.log_stats_compat,
     "log_stats_windowed": batch.log_stats_windowed,
