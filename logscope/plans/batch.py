@@ -1,10 +1,9 @@
 """Batch jobs over a folder of stored tables.
 
 Each job takes a SparkSession and the folder holding ``<table>.parquet``
-datasets and returns a lazy DataFrame; nothing is collected. Jobs that must
-also persist their side outputs (quarantine, statistics table, outbox) have
-``write_*`` companions that take an output folder; they never replace
-existing data there and fail if a table folder already exists.
+datasets and returns a lazy DataFrame; nothing is collected or written.
+``logscope.plans.published`` holds the jobs that keep their results as stored
+tables.
 """
 
 from __future__ import annotations
@@ -169,51 +168,6 @@ def log_alerts(spark: SparkSession, tables_dir: str,
     return outbox_rows(flagged, alerts).select(*OUTBOX_COLUMNS)
 
 
-def write_log_files(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the file records and, apart, the objects set aside as ``bad_key``.
-
-    Returns the file records as read back from ``out_dir``.
-    """
-    out = out_dir.rstrip("/")
-    current = O.current_objects(_objects(spark, tables_dir))
-    O.bad_key_files(current).write.mode("errorifexists").parquet(f"{out}/bad_keys")
-    O.log_files(current).write.mode("errorifexists").parquet(f"{out}/files")
-    return spark.read.parquet(f"{out}/files")
-
-
-def write_log_messages(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the message table and the quarantine of rejected lines.
-
-    Returns the message table as read back from ``out_dir``.
-    """
-    out = out_dir.rstrip("/")
-    lines = current_lines(spark, tables_dir)
-    records.invalid_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    records.log_messages(lines).write.mode("errorifexists").parquet(f"{out}/messages")
-    return spark.read.parquet(f"{out}/messages")
-
-
-def write_log_stats(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the statistics table and the quarantine of rejected lines.
-
-    Returns the statistics table as read back from ``out_dir``.
-    """
-    out = out_dir.rstrip("/")
-    invalid_lines(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    log_stats(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/statistics")
-    return spark.read.parquet(f"{out}/statistics")
-
-
-def write_log_alerts(spark: SparkSession, tables_dir: str, out_dir: str,
-                     alerts: AlertSettings = DEFAULT_ALERTS) -> DataFrame:
-    """Write the statistics table, then the outbox rows of its flagged windows."""
-    out = out_dir.rstrip("/")
-    statistics = write_log_stats(spark, tables_dir, out)
-    flagged = statistics.where(F.col("flagErrors") == 1)
-    outbox_rows(flagged, alerts).select(*OUTBOX_COLUMNS).write.mode("errorifexists").parquet(f"{out}/outbox")
-    return spark.read.parquet(f"{out}/outbox")
-
-
 # ---------------------------------------------------------------- keys and notices
 
 

@@ -17,38 +17,31 @@ from logscope.sources.objects import every_version
 from logscope.sources.tables import LOG_OBJECTS, SCHEMAS
 from logscope.streaming.storage import BatchTables
 
-RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
-
 
 class AppendOnceTable:
     """A table in ``folder`` with a unique, never null ``key``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, key: tuple[str, ...],
                  partition_by: tuple[str, ...] = ()):
-        self.spark = spark
         self.tables = BatchTables(spark, folder)
         self.schema = schema
         self.key = list(key)
         self.partition_by = partition_by
 
-    def _next_run(self) -> int:
-        last = self.tables.read("runs", RUNS_SCHEMA).agg(F.max("run_id")).first()[0]
-        return 0 if last is None else last + 1
-
     def add(self, rows: DataFrame) -> bool:
         """Store the rows whose key is new; ``rows`` holds each key once. Tells whether there were any."""
-        run_id = self._next_run()
+        run_id = self.tables.next_run()
         stored = self.tables.read("rows", self.schema, before=run_id).select(*self.key)
         # Only keys are read to find out that nothing is new.
         if rows.select(*self.key).join(stored, self.key, "left_anti").isEmpty():
             return False
         new = rows.join(stored, self.key, "left_anti").select(*self.schema.fieldNames())
         self.tables.write("rows", new, run_id, partition_by=self.partition_by)
-        self.tables.write("runs", self.spark.createDataFrame([(run_id,)], RUNS_SCHEMA).coalesce(1), run_id)
+        self.tables.finish_run(run_id)
         return True
 
     def read(self) -> DataFrame:
-        return self.tables.read("rows", self.schema, before=self._next_run())
+        return self.tables.read("rows", self.schema, before=self.tables.next_run())
 
 
 class LogStoreByDay:

@@ -49,6 +49,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
+
+
 class BatchTables:
     """Tables under one folder, written per micro-batch."""
 
@@ -94,6 +97,17 @@ class BatchTables:
         return self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
 
 
+    # -- tables written by batch runs: a run counts once it has recorded itself
+
+    def next_run(self) -> int:
+        """The id after that of the last finished run; a run that broke off is replaced."""
+        last = self.read("runs", RUNS_SCHEMA).agg(F.max("run_id")).first()[0]
+        return 0 if last is None else last + 1
+
+    def finish_run(self, run_id: int) -> None:
+        self.write("runs", self.spark.createDataFrame([(run_id,)], RUNS_SCHEMA).coalesce(1), run_id)
+
+
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_ms", T.LongType())])
 
 

@@ -1,24 +1,24 @@
 """Library jobs by name, for tests that compare them with expected-result SQL."""
 
-from logscope.plans import batch, incremental
+from logscope.plans import batch, incremental, published
 from logscope.streaming import jobs as streams
 
 JOBS = {
-    "log_files": batch.log_files,
+    "log_files": published.log_files,
     "parse_lines": batch.parse_lines_job,
-    "log_messages": batch.log_messages,
-    "invalid_lines": batch.invalid_lines,
+    "log_messages": published.log_messages,
+    "invalid_lines": published.invalid_lines,
     "file_line_census": batch.file_line_census,
     "level_counts_hourly": batch.level_counts_hourly,
     "exception_groups": batch.exception_groups,
     "alert_evidence": batch.alert_evidence,
     "alert_outbox_delivery_log": batch.alert_outbox_delivery_log,
     "log_store_by_day": streams.log_store_by_day,
-    "log_stats": batch.log_stats,
+    "log_stats": published.log_stats,
     "log_stats_compat": batch.log_stats_compat,
     "log_stats_windowed": batch.log_stats_windowed,
     "daily_app_summary": batch.daily_app_summary,
-    "log_alerts": batch.log_alerts,
+    "log_alerts": published.log_alerts,
     "object_key_catalog": batch.object_key_catalog,
     "rewritten_objects": batch.rewritten_objects,
     "key_app_mismatches": batch.key_app_mismatches,
@@ -43,13 +43,13 @@ JOBS = {
     "notices_to_alerts": streams.notices_to_alerts,
     "incremental_log_stats": incremental.incremental_log_stats,
     "fetch_announced_files": streams.fetch_announced_files,
-    "export_content": batch.export_content,
-    "audit_files": batch.audit_files,
-    "audit_keys": batch.audit_keys,
+    "export_content": published.export_content,
+    "audit_files": published.audit_files,
+    "audit_keys": published.audit_keys,
     "json_keys": batch.json_keys,
     "json_files": batch.json_files,
     "json_messages": batch.json_messages,
-    "audit_stats": batch.audit_stats,
+    "audit_stats": published.audit_stats,
     "top_error_messages": batch.top_error_messages,
     "alert_episodes": batch.alert_episodes,
     "preset_comparison": batch.preset_comparison,

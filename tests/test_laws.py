@@ -106,16 +106,6 @@ def test_fanout_delivers_each_file_to_every_consumer(spark, sf0001):
     assert per_consumer == {c: files.count() for c in ("printer", "audit", "statistics")}
 
 
-def test_written_tables_equal_the_queries(spark, sf0001, scratch):
-    out = os.path.join(scratch, "out")
-    outbox = batch.write_log_alerts(spark, sf0001, out)
-    assert sorted(outbox.collect()) == sorted(batch.log_alerts(spark, sf0001).collect())
-    stats = spark.read.parquet(os.path.join(out, "statistics"))
-    assert sorted(stats.collect()) == sorted(batch.log_stats(spark, sf0001).collect())
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert sorted(quarantine.collect()) == sorted(batch.invalid_lines(spark, sf0001).collect())
-
-
 def test_key_json_is_accepted_again_with_the_same_values(spark, sf001):
     from logscope.sources.notices import ingest_notices
 
@@ -126,16 +116,6 @@ def test_key_json_is_accepted_again_with_the_same_values(spark, sf001):
     assert sorted(revalidated.drop("error").collect()) == sorted(accepted.drop("error").collect())
 
 
-def test_written_files_and_messages_equal_the_queries(spark, odd_dir, scratch):
-    out = os.path.join(scratch, "out")
-    files = batch.write_log_files(spark, odd_dir, out)
-    assert sorted(files.collect()) == sorted(batch.log_files(spark, odd_dir).collect())
-    bad = spark.read.parquet(os.path.join(out, "bad_keys"))
-    assert sorted(bad.collect()) == sorted(batch.bad_key_files(spark, odd_dir).collect())
-    assert bad.where("reason <> 'bad_key'").count() == 0
-    messages = batch.write_log_messages(spark, odd_dir, out)
-    assert sorted(messages.collect()) == sorted(batch.log_messages(spark, odd_dir).collect())
-
 
 def test_notice_latency_matches_a_brute_force_search(spark, sf001):
     import duckdb
