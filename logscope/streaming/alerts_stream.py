@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_ALERTS, AlertSettings
 from logscope.functions.alerts import OUTBOX_COLUMNS, outbox_rows
-from logscope.streaming.storage import BatchTables, path_exists
+from logscope.streaming.storage import BatchTables, day_slot, in_slots_of, path_exists
 
 Transport = Callable[[Iterator[Row]], None]
 
@@ -36,6 +36,8 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+OUTBOX_BY_DAY = T.StructType([*OUTBOX_SCHEMA.fields, T.StructField("slot", T.IntegerType())])
+
 STATS_WITH_BATCH = T.StructType([
     T.StructField("app", T.StringType()),
     T.StructField("windowstart", T.LongType()),
@@ -69,9 +71,10 @@ class AlertStage:
         """Write outbox rows for statistics rows not yet alerted."""
         rows = outbox_rows(flagged_stats, self.alerts).select(*OUTBOX_COLUMNS)
         rows = rows.dropDuplicates(self.dedupe_on)
-        earlier = self.tables.read("outbox", OUTBOX_SCHEMA, before=batch_id)
+        # An earlier alert of the same window lies in the folder of the same day.
+        earlier = in_slots_of(self.tables.read("outbox", OUTBOX_BY_DAY, before=batch_id), flagged_stats)
         new_rows = rows.join(earlier.select(*self.dedupe_on), self.dedupe_on, "left_anti")
-        self.tables.write("outbox", new_rows, batch_id)
+        self.tables.write("outbox", new_rows.withColumn("slot", day_slot(F.col("windowstart"))), batch_id, partition_by=("slot",))
         deliver(self.tables.read_batch("outbox", OUTBOX_SCHEMA, batch_id), self.transport)
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:

@@ -134,7 +134,8 @@ def log_store_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notices_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole service: notices, fetches, statistics, audit trail and alerts."""
-    pipeline = NoticePipeline(spark, new_work_dir(spark, "notices_to_alerts"), tables_dir)
+    work = new_work_dir(spark, "notices_to_alerts")
+    pipeline = NoticePipeline(spark, work, tables_dir, store=LogStoreByDay(spark, f"{work}/store"))
     pipeline.run()
     return pipeline.outbox()
 

@@ -35,6 +35,7 @@ from logscope.operators.stats import version_window_counts
 from logscope.sources.notices import ingest_notices
 from logscope.sources.tables import ARRIVAL_NOTICES, LOG_OBJECTS, read_table, stream_table
 from logscope.streaming.alerts_stream import AlertStage, Transport
+from logscope.streaming.append_once import LogStoreByDay
 from logscope.streaming.log_stream import STATS_SCHEMA, WindowAccumulator
 from logscope.streaming.storage import BatchTables
 
@@ -81,14 +82,18 @@ class NoticePipeline:
     def __init__(self, spark: SparkSession, work_dir: str, tables_dir: str,
                  settings: StatsSettings = STANDARD, alerts: AlertSettings = DEFAULT_ALERTS,
                  transport: Transport | None = None, bucket_seconds: int = 60,
-                 stages: tuple[str, ...] = STAGES, store_day_column: str | None = None):
+                 stages: tuple[str, ...] = STAGES, store_day_column: str | None = None,
+                 store: LogStoreByDay | None = None):
         """``stages`` runs part of the service: ``("ingress",)`` only validates
         notices, ``("ingress", "fetch")`` also fetches files; ``"audit"`` adds
         the audit trail and printout and ``"stats"`` the statistics and alerts.
         ``store_day_column`` names the partition column of a store laid out by
-        the day its keys name, so each fetch reads only the announced days."""
+        the day its keys name, so each fetch reads only the announced days.
+        ``store`` is a copy laid out like that; each run first adds the new
+        landings to it, and then fetches from it."""
+        self.store = store
         self.stages = stages
-        self.store_day_column = store_day_column
+        self.store_day_column = LogStoreByDay.DAY if store else store_day_column
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.tables_dir = tables_dir
@@ -116,7 +121,7 @@ class NoticePipeline:
         if "fetch" not in self.stages:
             return
 
-        objects = read_table(self.spark, self.tables_dir, LOG_OBJECTS)
+        objects = self.store.read() if self.store else read_table(self.spark, self.tables_dir, LOG_OBJECTS)
         t.write("fetched", fetch_announced(accepted, objects,
                                            store_day_column=self.store_day_column), batch_id)
         fetched = t.read_batch("fetched", FETCHED_SCHEMA, batch_id)
@@ -141,6 +146,8 @@ class NoticePipeline:
         self.alerts.append(closed.where(F.col("flagErrors") == 1), batch_id)
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
+        if self.store:
+            self.store.add(read_table(self.spark, self.tables_dir, LOG_OBJECTS))
         source = stream_table(self.spark, self.tables_dir, ARRIVAL_NOTICES, max_files_per_trigger)
         query = (source.writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", f"{self.work_dir}/checkpoint")

@@ -26,7 +26,7 @@ from logscope.operators import records
 from logscope.sources.stat_topic import STAT_FIELDS, decoded_stats
 from logscope.sources.tables import STAT_RECORDS, stream_table
 from logscope.streaming.alerts_stream import AlertStage, Transport
-from logscope.streaming.storage import BatchTables, latest_per_key
+from logscope.streaming.storage import BatchTables, day_slot, in_slots_of, latest_per_key
 
 COMPACT_SCHEMA = T.StructType([
     T.StructField("app", T.StringType()),
@@ -40,7 +40,7 @@ COMPACT_SCHEMA = T.StructType([
     T.StructField("topic_offset", T.LongType()),
     T.StructField("deliveries", T.LongType()),
 ])
-COMPACT_BY_DAY = T.StructType(list(COMPACT_SCHEMA.fields) + [T.StructField("day", T.LongType())])
+COMPACT_BY_DAY = T.StructType(list(COMPACT_SCHEMA.fields) + [T.StructField("slot", T.IntegerType())])
 AUDIT_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("topic_offset", T.LongType()),
@@ -51,11 +51,6 @@ AUDIT_SCHEMA = T.StructType([
 WINDOW_KEY = ["app", "windowstart", "windowend"]
 
 
-def window_day(windowstart):
-    """Day number of a window start, used to partition state by day."""
-    return F.floor(windowstart / 86400).cast("long")
-
-
 def compact(decoded: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Latest record and delivery count per application and window.
 
@@ -111,14 +106,12 @@ class StatRecordStream:
         the size of the whole table.
         """
         touched = decoded.select(*WINDOW_KEY).distinct()
-        days = [r[0] for r in touched.select(window_day(F.col("windowstart"))).distinct().collect()]
-        history = (self.tables.read_with_batch("compacted", COMPACT_BY_DAY, before=batch_id)
-                   .where(F.col("day").isin(days))
-                   .join(touched, WINDOW_KEY, "left_semi"))
+        history = in_slots_of(self.tables.read_with_batch("compacted", COMPACT_BY_DAY, before=batch_id), touched)
+        history = history.join(touched, WINDOW_KEY, "left_semi")
         values = [c for c in COMPACT_SCHEMA.fieldNames() if c not in WINDOW_KEY]
         previous = latest_per_key(history, WINDOW_KEY, values)
-        merged = compact(decoded, previous).withColumn("day", window_day(F.col("windowstart")))
-        self.tables.write("compacted", merged, batch_id, partition_by=("day",))
+        merged = compact(decoded, previous).withColumn("slot", day_slot(F.col("windowstart")))
+        self.tables.write("compacted", merged, batch_id, partition_by=("slot",))
 
     def run(self, tables_dir: str, max_files_per_trigger: int | None = None) -> None:
         source = stream_table(self.spark, tables_dir, STAT_RECORDS, max_files_per_trigger)

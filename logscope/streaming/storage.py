@@ -17,7 +17,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,22 @@ def write_progress(tables: BatchTables, batch_id: int, max_ms: int | None) -> No
     tables.write("progress", df.coalesce(1), batch_id)
 
 
+#: Folders that a table keyed by windows is spread over by day. The number is fixed, as
+#: window bounds read from a topic may hold any number.
+DAY_SLOTS = 366
+
+
+def day_slot(windowstart: Column) -> Column:
+    """The folder number of a window's day: windows of one day share it, and so do a few far-off days."""
+    return F.pmod(F.floor(windowstart / 86400), F.lit(DAY_SLOTS)).cast("int")
+
+
+def in_slots_of(history: DataFrame, windows: DataFrame) -> DataFrame:
+    """The rows of ``history`` (partitioned by ``slot``) in the folders that ``windows`` fall in."""
+    slots = [row[0] for row in windows.select(day_slot(F.col("windowstart"))).distinct().collect()]
+    return history.where(F.col("slot").isin(slots))
+
+
 def latest_per_key(history: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values written by the latest batch (a partial ``max_by``)."""
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
