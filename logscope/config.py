@@ -38,8 +38,8 @@ STANDARD = StatsSettings(name="standard")
 COMPAT = StatsSettings(name="compat", problem_levels=("WARN",), delay_seconds=0)
 
 
-# The alert e-mail body; recipients and downstream filters expect this exact
-# wording. Slots, in order: errors, logs, application, window start, window end.
+# The alert e-mail body, whose wording is fixed. Slots, in order: errors, logs,
+# application, window start, window end.
 ALERT_BODY_TEMPLATE = (
     "<h3>For your notice!</h3>\n"
     "<p>There are %d errors from %d log messages in your application - %s; between %d and %d</p>\n"
