@@ -85,6 +85,20 @@ def unannounced_objects(log_objects: DataFrame, accepted: DataFrame) -> DataFram
     return _key_versions(log_objects).join(announced, "object_key", "left_anti")
 
 
+def missed_files(log_objects: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Files whose latest version no notice has fetched: ``object_key, landed_at, reason``.
+
+    They were never announced (``unannounced``), or only before that version landed
+    (``too_early``). Files whose key names no application are left out.
+    """
+    latest = (log_objects.where(app_from_key(F.col("object_key")).isNotNull())
+              .groupBy("object_key").agg(F.max("landed_at").alias("landed_at")))
+    announced = accepted.groupBy(F.col("key").alias("object_key")).agg(F.max("received_at").alias("announced"))
+    return (latest.join(announced, "object_key", "left").where("announced is null or announced < landed_at")
+            .select("object_key", "landed_at",
+                    F.when(F.col("announced").isNull(), "unannounced").otherwise("too_early").alias("reason")))
+
+
 def _per_key_notices(accepted: DataFrame) -> DataFrame:
     return (accepted.groupBy("key")
             .agg(F.count(F.lit(1)).alias("notices"),

@@ -102,6 +102,19 @@ def latest_event_ms(per_arrival: DataFrame, prior_max_ms: int | None) -> int | N
     return max(maxima) if maxima else None
 
 
+def late_arrivals(marked: DataFrame) -> DataFrame:
+    """Per file, how far its newest event line was behind the watermark when the file arrived.
+
+    ``behind_ms`` is positive for a newest line older than the watermark, and null where no
+    event line had arrived before.
+    """
+    return (marked.groupBy("object_key", "app", F.col("arrival_time").alias("landed_at"), "watermark_ms")
+            .agg(F.max("max_ms").alias("newest_ms"))
+            .select("object_key", "app", "landed_at", F.timestamp_millis("newest_ms").alias("newest_event"),
+                    F.timestamp_millis("watermark_ms").alias("watermark"),
+                    (F.col("watermark_ms") - F.col("newest_ms")).alias("behind_ms")))
+
+
 def late_line_report(dropped: DataFrame) -> DataFrame:
     """Per application: dropped lines, dropped problem lines, latest arrival
     holding them and how far behind the watermark the oldest one was."""

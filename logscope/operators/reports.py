@@ -57,6 +57,25 @@ def alert_episodes(stats: DataFrame) -> DataFrame:
             .drop("_episode"))
 
 
+def unusual_error_rates(stats: DataFrame, baseline_hours: int = 24, factor: int = 3, threshold: int = 10) -> DataFrame:
+    """Per application and UTC hour, whether problem lines are far above the application's usual share.
+
+    The usual share is that of the ``baseline_hours`` before. An hour is ``unusual`` with
+    more than ``threshold`` problem lines and more than ``factor`` times the expected ones.
+    """
+    hours = (stats.groupBy("app", F.floor(F.col("windowstart") / 3600).alias("hour"))
+             .agg(F.sum("numLogs").cast("long").alias("logs"), F.sum("numErrors").cast("long").alias("errors")))
+    before = Window.partitionBy("app").orderBy("hour").rangeBetween(-baseline_hours, -1)
+    rated = hours.withColumns({f"base_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in ("logs", "errors")})
+    # Compared as products of whole numbers, so that rounding can't decide.
+    exact = {name: F.col(name).cast("decimal(15,0)") for name in ("logs", "errors", "base_logs", "base_errors")}
+    above = exact["errors"] * exact["base_logs"] > exact["logs"] * exact["base_errors"] * F.lit(factor)
+    expected = F.col("logs").cast("double") * F.col("base_errors") / F.nullif("base_logs", F.lit(0))
+    return rated.select(
+        "app", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "logs", "errors", "base_logs", "base_errors",
+        expected.alias("expected"), ((F.col("base_logs") > 0) & (F.col("errors") > threshold) & above).alias("unusual"))
+
+
 def _per_app_totals(stats: DataFrame, prefix: str) -> DataFrame:
     return stats.groupBy("app").agg(
         F.count(F.lit(1)).alias(f"{prefix}_windows"),

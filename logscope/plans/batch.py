@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from logscope.config import COMPAT, DEFAULT_ALERTS, STANDARD, AlertSettings
 from logscope.functions.alerts import OUTBOX_COLUMNS, outbox_rows
-from logscope.operators import catalog, deliveries, records, reports, stats, traces
+from logscope.operators import catalog, day_logs, deliveries, records, reports, restarts, stats, traces
 from logscope.operators.fetch import FETCH_COLUMNS, fetch_announced
 from logscope.operators.parse import PARSED_COLUMNS, parse_lines
 from logscope.sources import objects as O
 from logscope.sources.bucket import notification_keys as _notification_keys
-from logscope.sources.notices import accepted_keys, ingest_notices as _ingest, key_records_json
+from logscope.sources.notices import accepted_keys, ingest_notices as _ingest, key_records_json, notice_body
 from logscope.sources.stat_topic import decode_stat_records, decoded_stats
 from logscope.sources.tables import (ARRIVAL_NOTICES, BUCKET_EVENTS, DELIVERY_REPORTS, LOG_OBJECTS,
                                      STAT_RECORDS, read_table)
@@ -122,6 +122,16 @@ def alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.alert_evidence(_objects(spark, tables_dir))
 
 
+def app_day_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of all files of an application and day, in the order of time."""
+    return day_logs.app_day_logs(_objects(spark, tables_dir))
+
+
+def restart_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per process start, the application's lines and problems in the hour before and after."""
+    return restarts.restart_impact(_objects(spark, tables_dir))
+
+
 def landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application, seconds from a file's last event line to its landing."""
     return reports.landing_lag_quantiles(_objects(spark, tables_dir))
@@ -156,6 +166,11 @@ def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.alert_episodes(log_stats(spark, tables_dir))
 
 
+def unusual_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which an application logs far more problems than in the day before."""
+    return reports.unusual_error_rates(log_stats(spark, tables_dir))
+
+
 def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application, totals and alerts under the standard and compat rules."""
     return reports.preset_comparison(log_stats(spark, tables_dir), log_stats_compat(spark, tables_dir))
@@ -216,6 +231,12 @@ def unannounced_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.unannounced_objects(_objects(spark, tables_dir), _accepted(spark, tables_dir))
 
 
+def missed_file_notices(spark: SparkSession, tables_dir: str, app_id: str = DEFAULT_NOTIFIER_APP_ID) -> DataFrame:
+    """A new notice, sent as ``app_id``, for every file whose latest version no notice has fetched."""
+    missed = catalog.missed_files(_objects(spark, tables_dir), _accepted(spark, tables_dir))
+    return missed.withColumn("body", notice_body(F.lit(app_id), F.col("object_key")))
+
+
 def missing_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announced keys the store never received."""
     return catalog.missing_objects(_accepted(spark, tables_dir), _objects(spark, tables_dir))

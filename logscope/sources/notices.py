@@ -10,7 +10,7 @@ that applies: ``bad_json`` (unparsable, empty or not an object),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions import json_codec as J
@@ -48,9 +48,13 @@ def accepted_keys(notices: DataFrame) -> DataFrame:
     return ingest_notices(notices).where(F.col("error").isNull()).drop("error")
 
 
+def notice_body(app_id: Column, key: Column) -> Column:
+    return F.to_json(F.struct(app_id.alias("appId"), key.alias("key")))
+
+
 def key_records_json(accepted: DataFrame) -> DataFrame:
     """Key records as JSON objects of ``appId`` and ``key``."""
     return accepted.select(
         "notice_id",
-        F.to_json(F.struct(F.col("app_id").alias("appId"), F.col("key"))).alias("json"),
+        notice_body(F.col("app_id"), F.col("key")).alias("json"),
     )

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.config import COMPAT, DEFAULT_ALERTS, STANDARD, AlertSettings
-from logscope.operators.lateness import late_line_report
-from logscope.sources.tables import LOG_OBJECTS, read_table
+from logscope.operators.lateness import late_arrivals, late_line_report
+from logscope.sources.tables import LOG_OBJECTS, read_table, table_path
 from logscope.streaming.alerts_stream import AlertStage, Transport
 from logscope.streaming.append_once import LogStoreByDay
 from logscope.streaming.consumers import FileConsumer
+from logscope.streaming.inventory import BucketInventory
 from logscope.streaming.log_stream import LogObjectStream, Outputs
+from logscope.streaming.message_table import MessageTable
 from logscope.streaming.native import NativeWindowStream
 from logscope.streaming.notice_pipeline import NoticePipeline
 from logscope.streaming.stat_stream import StatRecordStream
@@ -47,6 +49,27 @@ def stream_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_log_stream(spark, tables_dir, work, Outputs(messages=True)).messages()
 
 
+def merge_message_batches(spark: SparkSession, tables_dir: str, deliveries: int = 4) -> DataFrame:
+    """The message table, merged by day while its stream goes on.
+
+    Log files are delivered in several parts, in the order they landed. The stream runs after each
+    delivery, and every second time its finished batches are merged.
+    """
+    work = new_work_dir(spark, "merge_message_batches")
+    objects = read_table(spark, tables_dir, LOG_OBJECTS)
+    first, last = objects.agg(F.min("landed_at"), F.max("landed_at")).first()
+    part = F.lit(0)
+    if first != last:
+        share = (F.unix_micros("landed_at") - F.unix_micros(F.lit(first))) / ((last - first).total_seconds() * 1e6)
+        part = F.least(F.floor(share * deliveries), F.lit(deliveries - 1))
+    for number in range(deliveries):
+        objects.where(part == number).write.mode("append").parquet(table_path(f"{work}/landed", LOG_OBJECTS))
+        messages = MessageTable(run_log_stream(spark, f"{work}/landed", f"{work}/stream", Outputs(messages=True)))
+        if number % 2:
+            messages.merge()
+    return messages.read()
+
+
 def stream_log_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 30-second windows, with a five-minute lateness delay."""
     work = new_work_dir(spark, "stream_log_stats")
@@ -66,6 +89,12 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_line_report(stream.late())
 
 
+def stream_late_arrivals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per first landing, how far its newest event line was behind the watermark."""
+    work = work_dir or new_work_dir(spark, "stream_late_arrivals")
+    return late_arrivals(run_log_stream(spark, tables_dir, work, Outputs(stats=STANDARD)).marked())
+
+
 def late_lines_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application, lines the original job loses as late, and lines it keeps."""
     work = new_work_dir(spark, "late_lines_compat")
@@ -132,6 +161,13 @@ def log_store_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def bucket_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key that storage notifications name, with its last change."""
+    inventory = BucketInventory(spark, new_work_dir(spark, "bucket_inventory"))
+    inventory.run(tables_dir)
+    return inventory.read()
+
+
 def notices_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole service: notices, fetches, statistics, audit trail and alerts."""
     work = new_work_dir(spark, "notices_to_alerts")

@@ -38,7 +38,7 @@ from logscope.operators.stats import (compat_version_window_counts, event_window
 from logscope.functions.keys import log_date_from_key
 from logscope.sources import objects as O
 from logscope.sources.tables import LOG_OBJECTS, stream_table
-from logscope.streaming.storage import BatchTables, read_progress, write_progress
+from logscope.streaming.storage import PROGRESS_SCHEMA, BatchTables, read_progress, write_progress
 
 TAKEN_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -75,6 +75,7 @@ STATS_SCHEMA = T.StructType([
     T.StructField("flagErrors", T.LongType()),
 ])
 LATE_SCHEMA = T.StructType([
+    T.StructField("object_key", T.StringType()),
     T.StructField("arrival_time", T.TimestampType()),
     T.StructField("app", T.StringType()),
     T.StructField("windowstart", T.LongType()),
@@ -109,7 +110,7 @@ def per_arrival_counts(batch: DataFrame, versions: DataFrame, settings: StatsSet
                        .withColumn("min_ms", F.unix_millis(F.col("min_event_time")))
                        .withColumn("max_ms", F.unix_millis(F.col("max_event_time"))))
     kept = keep_versions(per_version, versions, ("numLogs", "numErrors", "lines"))
-    return kept.select(F.col("landed_at").alias("arrival_time"), "app", "windowstart",
+    return kept.select("object_key", F.col("landed_at").alias("arrival_time"), "app", "windowstart",
                        "numLogs", "numErrors", "lines", "min_ms", "max_ms")
 
 
@@ -132,7 +133,7 @@ def arrival_counts_of_lines(lines: DataFrame, settings: StatsSettings) -> DataFr
                         F.min("event_time").alias("min_event_time"),
                         F.max("event_time").alias("max_event_time")))
     return per_version.select(
-        F.col("landed_at").alias("arrival_time"), "app", "windowstart",
+        "object_key", F.col("landed_at").alias("arrival_time"), "app", "windowstart",
         F.expr("numLogs div copies").alias("numLogs"),
         F.expr("numErrors div copies").alias("numErrors"),
         F.expr("numLogs div copies").alias("lines"),
@@ -235,6 +236,8 @@ class LogObjectStream:
                 else:
                     per_arrival = per_arrival_counts(batch, taken, self.outputs.stats)
                 self.accumulator.apply(per_arrival, batch_id)
+            if self.outputs.messages:
+                self.tables.finish_run(batch_id)
         finally:
             if lines is not None:
                 lines.unpersist()
@@ -277,6 +280,11 @@ class LogObjectStream:
     def stats(self) -> DataFrame:
         return self.table("stats", STATS_SCHEMA)
 
+    def watermark_ms(self) -> int | None:
+        """The watermark after the last arrival; null before the first event line."""
+        latest = self.table("progress", PROGRESS_SCHEMA).agg(F.max("max_ms")).first()[0]
+        return None if latest is None else latest - self.outputs.stats.delay_seconds * 1000
+
     def marked(self) -> DataFrame:
         """Per-arrival counts with their watermark and late flag."""
         return self.table("marked", MARKED_SCHEMA)

@@ -1,6 +1,6 @@
 """Library jobs by name, for tests that compare them with expected-result SQL."""
 
-from logscope.plans import batch, incremental, published
+from logscope.plans import batch, corrections, identifier_index, incremental, published
 from logscope.streaming import jobs as streams
 
 JOBS = {
@@ -53,4 +53,13 @@ JOBS = {
     "top_error_messages": batch.top_error_messages,
     "alert_episodes": batch.alert_episodes,
     "preset_comparison": batch.preset_comparison,
+    "unusual_error_rates": batch.unusual_error_rates,
+    "restart_impact": batch.restart_impact,
+    "app_day_logs": published.app_day_logs,
+    "missed_file_notices": published.missed_file_notices,
+    "stat_corrections": corrections.stat_corrections,
+    "identifier_index": identifier_index.identifier_index,
+    "merge_message_batches": streams.merge_message_batches,
+    "stream_late_arrivals": streams.stream_late_arrivals,
+    "bucket_inventory": streams.bucket_inventory,
 }
