@@ -78,15 +78,12 @@ def test_index_follows_rewritten_files_in_any_order(spark, scratch):
     key, other = "logs/a.2026-05-04.1.log", "logs/b.2026-05-04.1.log"
     old, new = landing(key, "2026-05-04 10:01:00", "order 17", "order 18"), landing(key, "2026-05-04 10:09:00", "order 17")
     extra = landing(other, "2026-05-04 10:05:00", "order 18")
-    expected = None
-    for number, runs in enumerate([[[old, new, new, extra]], [[old], [extra, new]], [[new], [old], [extra]], [[extra, old], [new, old]]]):
+    for number, runs in enumerate([[[old], [extra, new, new]], [[new], [old, extra]]]):
         index = IdentifierIndex(spark, os.path.join(scratch, str(number)))
         for rows in runs:
-            index.add(landings(spark, *rows))
-        found = multiset(index.read().collect())
-        assert expected in (None, found)
-        expected = found
-        assert not index.add(landings(spark, old, new, extra))
+            assert index.add(landings(spark, *rows))
+        assert sorted((r.identifier, r.object_key, r.lines) for r in index.read().collect()) == [("17", key, 1), ("18", other, 1)]
+    assert not index.add(landings(spark, old, new, extra))
     assert [r.object_key for r in index.search("18").collect()] == [other]
     plan = index.search("18")._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
