@@ -48,7 +48,9 @@ def _repeated_window_words(tokens: Column) -> Column:
 
     A window's hash and position share one long: the low bits that the text's
     length needs hold the position. Sorting these longs puts equal windows
-    side by side, so the work is n log n for texts of any length.
+    side by side, so the work is n log n for texts of any length. In a very long
+    text few bits are left for the hash and different windows can share one, so
+    the words of the windows found are compared too.
     """
     last = F.size(tokens) - WINDOW
 
@@ -61,9 +63,19 @@ def _repeated_window_words(tokens: Column) -> Column:
             def same(a: Column, b: Column) -> Column:
                 return F.coalesce(a.bitwiseXOR(b).between(0, low), F.lit(False))
 
-            repeated = F.filter(ordered, lambda key, i: same(key, F.get(ordered, i + 1))
-                                | F.when(i > 0, same(key, F.get(ordered, i - 1))).otherwise(False))
-            return F.sort_array(F.transform(repeated, lambda key: key.bitwiseAND(low)))
+            alike = F.filter(ordered, lambda key, i: same(key, F.get(ordered, i + 1))
+                             | F.when(i > 0, same(key, F.get(ordered, i - 1))).otherwise(False))
+            windows = F.transform(alike, lambda key: let(key.bitwiseAND(low).cast("int"), lambda at: F.struct(
+                F.struct(*[F.get(tokens, at + k).alias(f"w{k}") for k in range(WINDOW)]).alias("words"), at.alias("at"))))
+            return let(F.sort_array(windows), equal_windows)
+
+        def equal_windows(ordered: Column) -> Column:
+            def same(a: Column, b: Column) -> Column:
+                return F.coalesce(a.words == b.words, F.lit(False))
+
+            repeated = F.filter(ordered, lambda w, i: same(w, F.get(ordered, i + 1))
+                                | F.when(i > 0, same(w, F.get(ordered, i - 1))).otherwise(False))
+            return F.sort_array(F.transform(repeated, lambda w: w["at"].cast("long")))
 
         def spread(at: Column) -> Column:
             gaps = F.transform(at, lambda p, i: F.least(

@@ -8,7 +8,7 @@ they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.llm.common import stored, whole_text
@@ -60,6 +60,27 @@ def directory(rows: DataFrame, max_bytes: int) -> DataFrame:
     return stored(found)
 
 
+def _parts(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Number the rows of each shard ``(depth, prefix)`` and deal them to parts within the limit.
+
+    Rows are numbered by the task that wrote them and then within it, so no task
+    gathers a shard. A part takes as many rows as fit if all are as large as the largest.
+    """
+    shard = ["depth", "prefix"]
+    numbered = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
+    # The high bits of the number are the writing task's.
+    numbered = numbered.withColumn("_task", F.shiftright("_row", 33))
+    tasks = numbered.groupBy(*shard, "_task").agg(F.count("*").alias("_n"), F.max("n_bytes").alias("_size"))
+    whole = Window.partitionBy(*shard)
+    before = tasks.select(*shard, "_task", F.max("_size").over(whole).alias("_largest"), (
+        F.sum("_n").over(whole.orderBy("_task")) - F.col("_n")).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(*shard, "_task").orderBy("_row")) - 1
+    together = F.greatest(F.floor(F.lit(max_bytes) / F.col("_largest")), F.lit(1))
+    return (numbered.withColumn("_own", own).join(before, [*shard, "_task"])
+            .withColumn("part", F.floor((F.col("_before") + F.col("_own")) / together))
+            .select(*rows.columns, "part"))
+
+
 def assign_shards(docs: DataFrame, max_bytes: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``shard``, ``depth``, ``n_bytes`` and ``shard_bytes`` of each document, one row per input row.
 
@@ -69,7 +90,8 @@ def assign_shards(docs: DataFrame, max_bytes: int, keep: tuple[str, ...] = ()) -
     shard's hashes (empty for the only shard). ``n_bytes`` is the text in
     UTF-8, 0 if it is null. A shard exceeds ``max_bytes`` only if one document
     does or equal rows do; equal rows are numbered and spread over as many
-    parts as they need (``part``, 0 elsewhere). Other columns are ignored.
+    parts as they need (``part``, 0 elsewhere), each within the limit unless it
+    is a single row. Other columns are ignored.
     """
     code = F.xxhash64("doc_id", "text")
     rows = docs.select("doc_id", *keep, code.alias("code"), F.octet_length(whole_text()).cast("long").alias("n_bytes"))
@@ -80,7 +102,10 @@ def assign_shards(docs: DataFrame, max_bytes: int, keep: tuple[str, ...] = ()) -
                       for d in depths]) if depths else F.array().cast("array<struct<depth:int,prefix:bigint>>")
     placed = rows.select("*", F.inline(tried)).join(shards, ["depth", "prefix"])
     bits = F.lpad(F.conv(F.hex("prefix"), 16, 2), HASH_BITS, "0")
-    crowd = F.greatest(F.ceil(F.col("shard_bytes") / max_bytes), F.lit(1)).cast("long")
-    part = F.when(F.col("depth") == HASH_BITS, F.pmod(F.monotonically_increasing_id(), crowd)).otherwise(0)
-    return placed.select("doc_id", *keep, F.substring(bits, F.lit(1), F.col("depth")).alias("shard"), "depth",
-                         part.cast("long").alias("part"), "n_bytes", "shard_bytes")
+    over = (F.col("depth") == HASH_BITS) & (F.col("shard_bytes") > max_bytes)
+    if shards.where(over).isEmpty():
+        dealt = placed.withColumn("part", F.lit(0).cast("long"))
+    else:
+        dealt = placed.where(~over).withColumn("part", F.lit(0).cast("long")).unionByName(_parts(placed.where(over), max_bytes))
+    return dealt.select("doc_id", *keep, F.substring(bits, F.lit(1), F.col("depth")).alias("shard"), "depth",
+                        "part", "n_bytes", "shard_bytes")

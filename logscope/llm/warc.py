@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.llm.common import stored
@@ -30,12 +30,13 @@ MANIFEST = "file string, first_page long, last_page long, n_records long, n_byte
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long"
 _VERSION = b"WARC/1.1\r\n"
 #: Pages sampled for each range when the ranges' bounds are chosen.
-_SAMPLED_PER_RANGE = 1000
+_SAMPLED_PER_RANGE = 100
 
 
 def _storage(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder or file in shared storage."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+    # Spark's names for S3 are s3a and s3n.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", uri)))
 
 
 def _digest(payload: bytes) -> str:
@@ -100,16 +101,29 @@ class _Roll:
 
 
 def _ranges(pages: DataFrame, range_bytes: int) -> list[int]:
-    """The page ids at which ranges begin, from a sample that depends on the pages alone."""
+    """The page ids at which ranges begin, from a sample that depends on the pages alone.
+
+    The sample is sorted and numbered in Spark. Only the bounds, one id for each
+    range, reach the driver.
+    """
     total = pages.agg(F.count("*").alias("n"), F.sum(F.octet_length("html")).alias("size")).first()
     count = (total["size"] or 0) // range_bytes + 1
     if count == 1:
         return []
     every = max(1, total["n"] // (count * _SAMPLED_PER_RANGE))
-    shares = F.array(*[F.lit(i / count) for i in range(1, count)])
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)
-    bounds = sample.agg(F.percentile("page_id", shares)).first()[0] or []
-    return sorted({int(bound) for bound in bounds})
+    sample = stored(pages.where("page_id is not null").where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)
+                    .select("page_id").repartitionByRange("page_id").sortWithinPartitions("page_id")
+                    .withColumn("_row", F.monotonically_increasing_id()))
+    # The high bits of a row's number are its task's, the low ones its place in the task.
+    task, place = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = sample.groupBy(task.alias("_task")).count()
+    before = sizes.select("_task", (F.sum("count").over(Window.orderBy("_task")) - F.col("count")).alias("_before"))
+    sampled = sample.count()
+    rank = F.col("_before") + F.col("_place")
+    share = F.floor(rank * count / sampled)
+    first = (sample.select("page_id", task.alias("_task"), place.alias("_place")).join(before, "_task")
+             .where((rank > 0) & (share > F.floor((rank - 1) * count / sampled))))
+    return sorted({row["page_id"] for row in first.select("page_id").collect()})
 
 
 def write_archives(pages: DataFrame, folder: str, max_file_bytes: int = 64 << 20, range_bytes: int = 64 << 20,
@@ -141,7 +155,7 @@ def write_archives(pages: DataFrame, folder: str, max_file_bytes: int = 64 << 20
               .join(copied, F.col("_digest") == F.col("_copied"), "left")
               .select("page_id", "url", "html", span("page_id").alias("span"),
                       F.when(~F.col("page_id").eqNullSafe(F.col("_response")), F.col("_response")).alias("refers_to")))
-    ordered = marked.repartition(len(bounds) + 1, "span").sortWithinPartitions("span", "page_id", "url", "html")
+    ordered = marked.repartitionById(len(bounds) + 1, "span").sortWithinPartitions("span", "page_id", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll, current, done = None, None, []

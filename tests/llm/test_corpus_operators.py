@@ -130,6 +130,28 @@ def test_shards_fit_their_limit_and_hold_each_row_once(odd_docs, no_docs, spark)
     assert sharding.assign_shards(no_docs, 1000).count() == 0
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_parts_of_equal_rows_fit_the_limit(spark, tasks):
+    docs = spark.range(0, 1000, 1, tasks).selectExpr(
+        "if(id < 700, -1, id) as doc_id", "repeat('x', if(id < 700, 101, 90)) as text", "3 as part")
+    rows = sharding.assign_shards(docs, 10_000).collect()
+    size = defaultdict(int)
+    for r in rows:
+        size[r.shard, r.part] += r.n_bytes
+    assert len(rows) == 1000 and max(size.values()) <= 10_000
+    assert len({r.part for r in rows if r.doc_id == -1}) == 8
+
+
+def test_ranges_of_pages_hold_about_equal_bytes(spark, monkeypatch):
+    pages = spark.range(0, 20_000, 1, 9).selectExpr(
+        "id * id as page_id", "'u' as url", "concat(id, repeat('y', 95)) as html")
+    monkeypatch.setattr(warc, "_SAMPLED_PER_RANGE", 400)
+    bounds = warc._ranges(pages, 100_000)
+    assert bounds == warc._ranges(pages.repartition(3), 100_000)
+    edges = np.array([0, *np.sqrt(bounds), 20_000])
+    assert len(bounds) in (19, 20) and np.diff(edges).max() < 1.3 * 20_000 / len(edges[1:])
+
+
 def test_archives_return_every_page_and_are_deterministic(spark):
     # Made up for the test: equal pages, a null page, an address with blanks and no id.
     pages = spark.createDataFrame(

@@ -32,6 +32,13 @@ def test_ledger_matches_plain_measurements(odd_docs):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measure(r.text or "")
 
 
+def test_different_words_of_a_very_long_text_are_no_repeats(spark):
+    numbers = "transform(sequence(1, 4500000), i -> cast(i as string))"
+    docs = spark.range(2).selectExpr("id as doc_id", f"concat(array_join({numbers}, ' '), if(id = 1, ' 7 8 9 10', '')) as text")
+    found = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality_rules.rule_ledger(docs).collect()}
+    assert found == {0: (4_500_000, 0), 1: (4_500_004, 8)}
+
+
 def test_policies_and_ablations_read_the_ledger(odd_docs, no_docs):
     ledger = quality_rules.rule_ledger(odd_docs)
     effects = {r.rule: r for r in quality_rules.ablations(ledger, quality_rules.BASE).collect()}
