@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.sources.tables import bounded
+
 
 def qualified_root(spark: SparkSession, root: str) -> str:
     """The root folder as the URI prefix Spark reports in file paths."""
@@ -85,9 +87,9 @@ def scan_whole_files(spark: SparkSession, root: str, glob: str = "*") -> DataFra
 
 
 def stream_new_files(spark: SparkSession, root: str, glob: str = "*",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The rows of ``scan_whole_files`` with content, as a stream of newly landed files."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = bounded(reader, max_files_per_trigger, max_bytes_per_trigger)
     return _as_objects(reader.text(root, wholetext=True), qualified_root(spark, root))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 LOG_OBJECTS = "log_objects"
 ARRIVAL_NOTICES = "arrival_notices"
@@ -48,17 +49,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def bounded(reader: DataStreamReader, max_files: int | None = None, max_bytes: int | None = None) -> DataStreamReader:
+    """Limit what a file stream takes in at once: by number of files if given, else by their bytes.
+
+    Spark takes one of the two options only. A batch holds one file at least.
+    """
+    if max_files:
+        return reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.option("maxBytesPerTrigger", int(max_bytes)) if max_bytes else reader
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a stream of the files that land in its folder.
 
     A file stream needs a directory, so the folder is read with a glob that
     keeps only this table's files; ``<name>.parquet`` may be a single file or
     a directory of part files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = bounded(spark.readStream.schema(SCHEMAS[name]).format("parquet"),
+                     max_files_per_trigger, max_bytes_per_trigger)
     path = table_path(tables_dir, name)
     if _is_directory(spark, path):
         return reader.option("pathGlobFilter", "*.parquet").load(path)

@@ -24,8 +24,8 @@ continue where it stopped.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +33,8 @@ from pyspark.sql import types as T
 from logscope.config import COMPAT, STANDARD, StatsSettings
 from logscope.operators import lateness, records
 from logscope.operators.parse import parse_lines
-from logscope.operators.stats import (compat_version_window_counts, event_window, finish,
-                                      keep_versions, version_window_counts)
+from logscope.operators.stats import (compat_version_window_counts, finish, keep_versions,
+                                      version_window_counts)
 from logscope.functions.keys import log_date_from_key
 from logscope.sources import objects as O
 from logscope.sources.tables import LOG_OBJECTS, stream_table
@@ -86,9 +86,14 @@ LATE_SCHEMA = T.StructType([
     T.StructField("max_ms", T.LongType()),
     T.StructField("watermark_ms", T.LongType()),
 ])
+LANDINGS_SCHEMA = T.StructType([T.StructField("latest", T.TimestampType())])
 MARKED_SCHEMA = T.StructType(list(LATE_SCHEMA.fields) + [T.StructField("late", T.BooleanType())])
 
 
+#: Bytes of stored files that a batch takes in, so that a long backlog is worked off in parts.
+BATCH_BYTES = 64 << 30
+
+
 @dataclass(frozen=True)
 class Outputs:
     """Which tables a run of the stream writes."""
@@ -124,23 +129,6 @@ def once_per_copy(lines: DataFrame) -> DataFrame:
     return single.unionByName(copied)
 
 
-def arrival_counts_of_lines(lines: DataFrame, settings: StatsSettings) -> DataFrame:
-    """Per-arrival counts from parsed lines that carry their version's ``copies``."""
-    events = event_window(lines, settings)
-    per_version = (events.groupBy("object_key", "landed_at", "copies", "app", "windowstart")
-                   .agg(F.count(F.lit(1)).alias("numLogs"),
-                        F.count_if(F.col("is_problem")).alias("numErrors"),
-                        F.min("event_time").alias("min_event_time"),
-                        F.max("event_time").alias("max_event_time")))
-    return per_version.select(
-        "object_key", F.col("landed_at").alias("arrival_time"), "app", "windowstart",
-        F.expr("numLogs div copies").alias("numLogs"),
-        F.expr("numErrors div copies").alias("numErrors"),
-        F.expr("numLogs div copies").alias("lines"),
-        F.unix_millis("min_event_time").alias("min_ms"),
-        F.unix_millis("max_event_time").alias("max_ms"))
-
-
 class WindowAccumulator:
     """Carries open windows and the watermark of a statistics stream across batches."""
 
@@ -172,13 +160,18 @@ class WindowAccumulator:
 
 
 class LogObjectStream:
-    """Stored objects as a stream, each key taken once at its first landing."""
+    """Stored objects as a stream, each key taken once at its first landing.
+
+    Batches must follow each other in the order of landing; one may reach back
+    behind earlier ones by ``max_disorder`` at most.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str, outputs: Outputs,
-                 bucket_seconds: int = 60):
+                 bucket_seconds: int = 60, max_disorder: timedelta = timedelta(hours=1)):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.outputs = outputs
+        self.max_disorder = max_disorder
         self.tables = BatchTables(spark, f"{self.work_dir}/tables")
         self.accumulator = (WindowAccumulator(self.tables, outputs.stats, bucket_seconds)
                             if outputs.stats else None)
@@ -203,51 +196,55 @@ class LogObjectStream:
                           partition_by=("log_day",))
         return self.tables.read_batch("taken", TAKEN_BY_DAY_SCHEMA, batch_id).drop("log_day")
 
-    def process(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
-        lines = None
-        try:
-            taken = self._take_first_landings(batch, batch_id)
-            if self.outputs.files:
-                arrived = O.distinct_versions(
-                    batch.join(taken.select("object_key", "landed_at"),
-                               ["object_key", "landed_at"], "left_semi"))
-                self.tables.write("files", O.log_files(arrived), batch_id)
-                self.tables.write("bad_keys", O.bad_key_files(arrived), batch_id)
-            standard = self.outputs.stats is not None and self.outputs.stats.name == STANDARD.name
-            if self.outputs.messages or standard:
-                # One parse of the batch serves the quarantine, the messages and
-                # the statistics; lines of versions that are not first landings
-                # are dropped by a join with the small table of taken keys, so
-                # file content is never shuffled.
-                needed = ["object_key", "landed_at", "line_no", "app", "kind", "line",
-                          "event_time", "level"] + (["message"] if self.outputs.messages else [])
-                lines = (parse_lines(batch.select("object_key", "landed_at", "content"))
-                         .select(*needed)
-                         .join(taken, ["object_key", "landed_at"])
-                         .persist(StorageLevel.MEMORY_AND_DISK))
-                once = once_per_copy(lines)
-                self.tables.write("quarantine", records.invalid_lines(once), batch_id)
-                if self.outputs.messages:
-                    self.tables.write("messages", records.log_messages(once), batch_id)
-            if self.accumulator is not None:
-                if standard:
-                    per_arrival = arrival_counts_of_lines(lines, self.outputs.stats)
-                else:
-                    per_arrival = per_arrival_counts(batch, taken, self.outputs.stats)
-                self.accumulator.apply(per_arrival, batch_id)
+    def _check_order(self, batch: DataFrame, batch_id: int) -> None:
+        """Refuse a batch that landed long before rows of earlier batches.
+
+        What counts as a first landing or as late would then depend on how a
+        backlog was cut into batches.
+        """
+        prior = self.tables.read_batch("landings", LANDINGS_SCHEMA, batch_id - 1).first()
+        first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+        latest = prior.latest if prior else None
+        if first and latest and latest - first > self.max_disorder:
+            raise ValueError(f"batch {batch_id} begins at {first}, but rows up to {latest} are already processed: "
+                             "store the backlog in the order of landing, or take it in as one batch")
+        latest = max(filter(None, (latest, last)), default=None)
+        self.tables.write("landings", self.spark.createDataFrame([(latest,)], LANDINGS_SCHEMA).coalesce(1), batch_id)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows of every table.
+
+        No content or line is cached. Each table reads the columns it needs from
+        the batch's files again, so a batch may be larger than the cluster's memory.
+        """
+        self._check_order(batch, batch_id)
+        taken = self._take_first_landings(batch, batch_id)
+        if self.outputs.files:
+            arrived = O.distinct_versions(
+                batch.join(taken.select("object_key", "landed_at"),
+                           ["object_key", "landed_at"], "left_semi"))
+            self.tables.write("files", O.log_files(arrived), batch_id)
+            self.tables.write("bad_keys", O.bad_key_files(arrived), batch_id)
+        settings = self.outputs.stats
+        if self.outputs.messages or (settings and settings.name == STANDARD.name):
+            # Lines of versions that are not first landings are dropped by a join
+            # with the small table of taken keys, so file content is never shuffled.
+            lines = once_per_copy(parse_lines(batch.select("object_key", "landed_at", "content"))
+                                  .join(taken, ["object_key", "landed_at"]))
+            self.tables.write("quarantine", records.invalid_lines(lines), batch_id)
             if self.outputs.messages:
-                self.tables.finish_run(batch_id)
-        finally:
-            if lines is not None:
-                lines.unpersist()
-            batch.unpersist()
+                self.tables.write("messages", records.log_messages(lines), batch_id)
+        if self.accumulator is not None:
+            self.accumulator.apply(per_arrival_counts(batch, taken, settings), batch_id)
+        if self.outputs.messages:
+            self.tables.finish_run(batch_id)
 
     # -- running
 
-    def run(self, tables_dir: str, max_files_per_trigger: int | None = None) -> None:
+    def run(self, tables_dir: str, max_files_per_trigger: int | None = None,
+            max_bytes_per_trigger: int = BATCH_BYTES) -> None:
         """Process every file that has landed, then stop (``availableNow``)."""
-        self.run_source(stream_table(self.spark, tables_dir, LOG_OBJECTS, max_files_per_trigger))
+        self.run_source(stream_table(self.spark, tables_dir, LOG_OBJECTS, max_files_per_trigger, max_bytes_per_trigger))
 
     def run_source(self, source: DataFrame) -> None:
         """Process a stream of object rows (``object_key, landed_at, content`` and

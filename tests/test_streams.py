@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logscope.config import COMPAT, STANDARD
@@ -61,6 +62,27 @@ def test_statistics_do_not_depend_on_batching(spark, sf0001, scratch, settings):
         assert rows(getattr(one, table)()) == rows(getattr(many, table)()), table
 
 
+def test_a_backlog_is_taken_in_by_bytes(spark, sf0001, scratch):
+    parts = split_table(sf0001, os.path.join(scratch, "tables"), "log_objects", "landed_at", 6)
+    outputs = Outputs(files=True, messages=True, stats=STANDARD)
+    one = run(spark, sf0001, os.path.join(scratch, "one"), outputs)
+    bounded = LogObjectStream(spark, os.path.join(scratch, "bounded"), outputs)
+    bounded.run(os.path.join(scratch, "tables"), max_bytes_per_trigger=int(2.5 * max(map(os.path.getsize, parts))))
+    batches = spark.read.parquet(bounded.tables.path("landings")).select("batch_id").distinct().count()
+    assert 1 < batches < 6
+    for table in ("stats", "late", "files", "messages", "quarantine"):
+        assert rows(getattr(one, table)()) == rows(getattr(bounded, table)()), table
+
+
+def test_a_backlog_out_of_order_is_refused(spark, sf0001, scratch):
+    parts = split_table(sf0001, os.path.join(scratch, "tables"), "log_objects", "landed_at", 2)
+    os.utime(parts[0], (1_800_000_000, 1_800_000_000))
+    with pytest.raises(StreamingQueryException, match="order of landing"):
+        run(spark, os.path.join(scratch, "tables"), os.path.join(scratch, "parts"), Outputs(files=True), 1)
+    whole = run(spark, os.path.join(scratch, "tables"), os.path.join(scratch, "whole"), Outputs(files=True))
+    assert whole.files().count() > 0
+
+
 def test_restart_resumes_without_repeats(spark, sf0001, scratch):
     tables = os.path.join(scratch, "tables")
     split_table(sf0001, tables, "log_objects", "landed_at", 4, write=[0, 1])
