@@ -27,9 +27,11 @@ LEVEL = 3
 class SampleLimits:
     """Bounds of what a fit gathers, whatever the size of the labelled table.
 
-    The dictionaries hold whole texts of at most ``text_bytes`` each, from
-    ``texts`` labelled documents of a class. ``calibrated`` further documents,
-    of any length, set the calibration; only their measurements are gathered.
+    The dictionaries are filled from ``texts`` labelled documents of a class:
+    first whole texts of at most ``text_bytes`` each, then, if there is room, a
+    passage of as many characters from each longer text. ``calibrated`` further
+    documents, of any length, set the calibration; only their measurements are
+    gathered.
     """
 
     texts: int = 500
@@ -110,11 +112,16 @@ def fit(docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits(
     def sampled(chosen: DataFrame, count: int) -> DataFrame:
         # At most count short rows, so that the texts need not move to be joined.
         return texts.join(F.broadcast(chosen.orderBy("_order", "quality").limit(count)), "doc_id")
+
+    text, longest = F.col("text"), limits.text_bytes
+    begin = F.pmod(F.col("_order"), F.greatest(F.char_length(text) - longest, F.lit(0)) + 1).cast("int") + 1
+    long = F.octet_length(text) > longest
+    passage = F.when(long, F.substring(text, begin, F.lit(longest))).otherwise(text)
     dictionaries = {}
     for quality in (0, 1):
         sample = (sampled(marks.where((F.col("quality") == quality) & (F.col("_order") % 2 == 0)), limits.texts)
-                  .where(F.octet_length("text") <= limits.text_bytes).select("_order", "text").collect())
-        dictionaries[quality] = _dictionary([text for _, text in sorted(sample)], limits.dictionary_bytes)
+                  .select(long, "_order", passage).collect())
+        dictionaries[quality] = _dictionary([row[2] for row in sorted(sample)], limits.dictionary_bytes)
     good, bad = dictionaries[1], dictionaries[0]
     others = sampled(marks.where(F.col("_order") % 2 != 0), limits.calibrated)
     measured = others.select("quality", sizes(F.col("text"), good, bad).alias("sizes")).collect()

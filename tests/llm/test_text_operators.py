@@ -149,6 +149,16 @@ def test_contamination_matches_a_plain_search(odd_docs, no_docs, benchmark):
     assert contamination.find_contamination(odd_docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_quality_model_learns_from_long_texts_alone(spark):
+    # Made up for the test: texts of 20,000 words from one of two vocabularies.
+    word = "transform(sequence(1, 20000), i -> concat(if(id % 2 = 1, 'good', 'bad'), pmod(xxhash64(id, i), 3000)))"
+    docs = spark.range(60).selectExpr("id as doc_id", f"array_join({word}, ' ') as text")
+    model = quality_model.fit(docs.where("doc_id < 40"), docs.selectExpr("doc_id", "doc_id % 2 as quality"))
+    assert min(len(model.good), len(model.bad)) > 50_000
+    scores = quality_model.score(docs.where("doc_id >= 40"), model).collect()
+    assert len(scores) == 20 and all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scores)
+
+
 def test_quality_model_separates_held_out_text(spark, odd_docs):
     # Made up for the test: prose against lists of symbols.
     good = [(i, f"the {i} cats sat on a warm mat and slept for {i * 7} hours before they went home", 1) for i in range(300)]
