@@ -86,7 +86,7 @@ LATE_SCHEMA = T.StructType([
     T.StructField("max_ms", T.LongType()),
     T.StructField("watermark_ms", T.LongType()),
 ])
-LANDINGS_SCHEMA = T.StructType([T.StructField("latest", T.TimestampType())])
+LANDINGS_SCHEMA = T.StructType([T.StructField("latest_us", T.LongType())])
 MARKED_SCHEMA = T.StructType(list(LATE_SCHEMA.fields) + [T.StructField("late", T.BooleanType())])
 
 
@@ -203,12 +203,15 @@ class LogObjectStream:
         backlog was cut into batches.
         """
         prior = self.tables.read_batch("landings", LANDINGS_SCHEMA, batch_id - 1).first()
-        first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
-        latest = prior.latest if prior else None
-        if first and latest and latest - first > self.max_disorder:
-            raise ValueError(f"batch {batch_id} begins at {first}, but rows up to {latest} are already processed: "
-                             "store the backlog in the order of landing, or take it in as one batch")
-        latest = max(filter(None, (latest, last)), default=None)
+        landed = F.unix_micros("landed_at")
+        first, last = batch.agg(F.min(landed), F.max(landed)).first()
+        latest = prior.latest_us if prior else None
+        if first is not None and latest is not None:
+            back = timedelta(microseconds=latest - first)
+            if back > self.max_disorder:
+                raise ValueError(f"batch {batch_id} reaches back {back} behind rows that are already processed: "
+                                 "store the backlog in the order of landing, or take it in as one batch")
+        latest = max((us for us in (latest, last) if us is not None), default=None)
         self.tables.write("landings", self.spark.createDataFrame([(latest,)], LANDINGS_SCHEMA).coalesce(1), batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
