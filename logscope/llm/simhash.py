@@ -73,8 +73,9 @@ def similar_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
             F.struct(F.lit(segment * (BITS + 1) + 1 + bit).alias("variant"),
                      F.col("fp").bitwiseAND(F.lit(_signed(mask & ~(1 << bit)))).alias("value"))
             for bit in range(BITS) if mask >> bit & 1]
+    # Spark takes the index for as small as its nodes, and would send it whole to every executor.
     index = nodes.select("node", "fp", F.inline(F.array(*variants)))
-    left, right = index.alias("l"), index.alias("r")
+    left, right = index.alias("l"), index.hint("merge").alias("r")
     # A pair meets whole segments once, and a left-out bit only where it differs there.
     bit = F.col("l.variant") % (BITS + 1) - 1
     differs = F.call_function("shiftright", F.col("l.fp").bitwiseXOR(F.col("r.fp")),

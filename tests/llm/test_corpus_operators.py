@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -45,6 +46,12 @@ def test_near_duplicate_groups_match_brute_force(odd_docs, no_docs, spark):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_fingerprint_index_is_never_sent_whole_through_the_driver(spark):
+    nodes = spark.range(1000).select(F.xxhash64("id").alias("fp"), F.col("id").alias("node"))
+    plan = simhash.similar_fingerprints(nodes, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_runs_are_removed_from_later_documents(spark, odd_docs, no_docs):
     shared = [f"s{i}" for i in range(90)]
     # Made up for the test: passages over and under the window, at odd places.
