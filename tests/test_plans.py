@@ -7,6 +7,7 @@ import re
 
 from logscope.config import COMPAT, STANDARD
 from logscope.operators import catalog, reports, stats
+from logscope.operators.day_logs import timed_lines
 
 
 def exchange_inputs(df):
@@ -52,3 +53,8 @@ def test_line_jobs_limit_rows_per_key_before_the_shuffle(spark, sf0001):
     with contextlib.redirect_stdout(text):
         current_objects(objects).explain("formatted")
     assert "WindowGroupLimit" in text.getvalue() and "Partial" in text.getvalue()
+
+
+def test_lines_get_their_sort_time_where_they_are_read(spark, sf0001):
+    inputs = exchange_inputs(timed_lines(many_split_objects(spark, sf0001)))
+    assert inputs and all("line_no" not in cols for cols in inputs), inputs
