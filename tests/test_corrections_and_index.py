@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from logscope.plans import batch, published
 from logscope.plans.corrections import CorrectionTopic, corrections, stat_corrections
-from logscope.plans.identifier_index import IdentifierIndex
+from logscope.plans.identifier_index import IdentifierIndex, mentions
 from logscope.sources.notices import accepted_keys
 from logscope.operators.catalog import missed_files
 from logscope.sources.tables import SCHEMAS, LOG_OBJECTS, read_table
@@ -74,6 +74,18 @@ def test_identifiers_are_whole_runs_with_a_digit(spark, scratch):
     assert {r.identifier: r.lines for r in index.read().collect()} == {"0a3f": 2, "1250": 1, "0A3F": 1, "7": 1, "9": 1}
 
 
+def test_mentions_are_counted_where_their_file_is_read(spark):
+    # Made up for the test: lines out of order, a repeated identifier, a line that is no event, and no final line feed.
+    content = ("10:00:07.000 [t] INFO a.B - order 17 and 17\r\n10:00:02.500 [t] WARN a.B - order 17 by u4\n"
+               "order 17\n10:00:05.000 [t] INFO a.B - order 17")
+    found = mentions(landings(spark, ("logs/a.2026-05-04.1.log", "2026-05-04 10:01:00", len(content), None, content),
+                              ("logs/a.log", "2026-05-04 10:01:00", len(content), None, content),
+                              landing("logs/b.2026-05-04.1.log", "2026-05-04 10:01:00", "plain")))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.app, r.identifier, r.lines, f"{r.first_seen:%S.%f}", f"{r.last_seen:%S.%f}") for r in found.collect()) == [
+        ("a", "17", 3, "02.500000", "07.000000"), ("a", "u4", 1, "02.500000", "02.500000")]
+
+
 def test_index_follows_rewritten_files_in_any_order(spark, scratch):
     key, other = "logs/a.2026-05-04.1.log", "logs/b.2026-05-04.1.log"
     old, new = landing(key, "2026-05-04 10:01:00", "order 17", "order 18"), landing(key, "2026-05-04 10:09:00", "order 17")
