@@ -103,9 +103,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     # A repeated doc_id can be the smallest of two fingerprints; both are then one node.
     links = similar_fingerprints(nodes.where("node is not null"), max_distance)
     labels = stored(connected_components(links))
-    groups = nodes.join(labels, "node", "left").select(
+    # Both tables grow with the corpus: merged, they never pass through the driver.
+    groups = nodes.join(labels.hint("merge"), "node", "left").select(
         "fp", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return marked.join(groups.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -52,6 +52,11 @@ def test_fingerprint_index_is_never_sent_whole_through_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicate_groups_are_never_sent_whole_through_the_driver(odd_docs):
+    plan = simhash.near_duplicates(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_runs_are_removed_from_later_documents(spark, odd_docs, no_docs):
     shared = [f"s{i}" for i in range(90)]
     # Made up for the test: passages over and under the window, at odd places.
